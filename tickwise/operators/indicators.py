@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tickwise import SERIES_KEYS
 from tickwise.functions import safe_div
-from tickwise.operators.sequence import add_ema, block_window, own_rows, time_index, with_halo
+from tickwise.operators.sequence import ema_columns
 
 # Indicator groups a caller can ask for.
 ALL_GROUPS = frozenset({
@@ -80,83 +80,94 @@ def _expand(groups: Iterable[str]) -> set[str]:
 
 def add_indicators(bars: DataFrame, groups: Iterable[str] = ALL_GROUPS,
                    keys: Sequence[str] = SERIES_KEYS, close: str = "close",
-                   pos: str | None = None) -> DataFrame:
+                   ts: str = "ts") -> DataFrame:
     """Adds the requested indicator groups to bars unique per (series, ts).
 
-    Positions are computed unless ``pos`` names an existing gapless column.
-    The exponential averages run first (an exact blocked scan); all rolling
-    and shifted values then share one window specification over blocks of
-    positions with halo rows, so Spark plans them as one sort per block.
+    The bars are hash-partitioned by series once; every window below (all
+    frames, the exponential averages' block sums and the lags and leads)
+    is clustered by the series keys, so the plan has that single exchange
+    and only local sorts after it.
     """
     keys = list(keys)
     g = _expand(groups)
-    df = bars
-    pcol = pos or "pos"
-    if pos is None:
-        df = time_index(df, keys, out=pcol)
+    w = Window.partitionBy(*keys).orderBy(ts)
+    x = F.col(close)
+    df = bars.repartition(*keys).withColumn("_pos", F.row_number().over(w))
+    pos = F.col("_pos")
+
+    step1: dict[str, Column] = {}
+    prev = F.lag(x, 1).over(w)
+    if "sma" in g:
+        for n in SMA_LENGTHS:
+            step1[f"ma{n}"] = full(w, n, F.avg(x).over(_frame(w, n)), x)
+    if "std20" in g or "bollinger" in g:
+        step1["_sd20"] = full(w, 20, F.stddev_samp(x).over(_frame(w, 20)), x)
+        step1["_ma20"] = full(w, 20, F.avg(x).over(_frame(w, 20)), x)
+    if "diff" in g:
+        step1["diff"] = x - prev
+    if "ret" in g or "volatility" in g:
+        step1["ret"] = safe_div(x, prev) - 1.0
+    if "gain_loss" in g:
+        step1["_d"] = F.when(pos == 1, F.lit(0.0)).otherwise(x - prev)
+    if "roc6" in g or "momentum" in g:
+        step1["_lag6"] = F.lag(x, 6).over(w)
+    if "leads" in g:
+        for k in range(1, HORIZON + 1):
+            step1[f"next_{k}h_price"] = F.lead(x, k).over(w)
+    ema_first: dict[str, Column] = {}
+    ema_second: dict[str, Column] = {}
     if "ema" in g:
-        df = add_ema(df, [(close, 12, "ema12"), (close, 26, "ema26")], keys, pcol)
+        ema_first, ema_second = ema_columns([(close, 12, "ema12"), (close, 26, "ema26")], keys, ts, "_pos")
+        step1.update(ema_first)
+    if step1:
+        df = df.withColumns(step1)
+
+    step2: dict[str, Column] = dict(ema_second)
+    if "gain_loss" in g:
+        d = F.col("_d")
+        step2["gain"] = full(w, 14, F.avg(F.greatest(d, F.lit(0.0))).over(_frame(w, 14)), d)
+        step2["loss"] = full(w, 14, F.avg(F.greatest(-d, F.lit(0.0))).over(_frame(w, 14)), d)
+    if "volatility" in g:
+        r = F.col("ret")
+        step2["volatility"] = full(w, 12, 100.0 * F.stddev_samp(r).over(_frame(w, 12)), r)
+    if step2:
+        df = df.withColumns(step2)
+
+    step3: dict[str, Column] = {}
     if "macd" in g:
-        df = df.withColumn("macd", F.col("ema12") - F.col("ema26"))
-    if "macd_signal" in g:
-        df = add_ema(df, [("macd", 9, "macd_signal")], keys, pcol)
-
-    rolling = g & {"sma", "std20", "diff", "ret", "gain_loss", "bollinger", "volatility",
-                   "roc6", "momentum", "leads"}
-    if rolling:
-        df = with_halo(df, pcol, back=LOOKBACK, fwd=HORIZON if "leads" in g else 0)
-        w = block_window(keys, pcol)
-        x = F.col(close)
-        prev = F.lag(x, 1).over(w)
-        cols: dict[str, Column] = {}
-        if "sma" in g:
-            for n in SMA_LENGTHS:
-                cols[f"ma{n}"] = full(w, n, F.avg(x).over(_frame(w, n)), x)
-        if "std20" in g or "bollinger" in g:
-            cols["_sd20"] = full(w, 20, F.stddev_samp(x).over(_frame(w, 20)), x)
-            cols["_ma20"] = full(w, 20, F.avg(x).over(_frame(w, 20)), x)
-        if "diff" in g:
-            cols["diff"] = x - prev
-        if "ret" in g or "volatility" in g:
-            cols["ret"] = safe_div(x, prev) - 1.0
-        if "gain_loss" in g:
-            cols["_d"] = F.when(F.col(pcol) == 1, F.lit(0.0)).otherwise(x - prev)
-        if "roc6" in g or "momentum" in g:
-            cols["_lag6"] = F.lag(x, 6).over(w)
-        if "leads" in g:
-            for k in range(1, HORIZON + 1):
-                cols[f"next_{k}h_price"] = F.lead(x, k).over(w)
-        df = df.withColumns(cols)
-        second: dict[str, Column] = {}
-        if "gain_loss" in g:
-            d = F.col("_d")
-            second["gain"] = full(w, 14, F.avg(F.greatest(d, F.lit(0.0))).over(_frame(w, 14)), d)
-            second["loss"] = full(w, 14, F.avg(F.greatest(-d, F.lit(0.0))).over(_frame(w, 14)), d)
-        if "volatility" in g:
-            r = F.col("ret")
-            second["volatility"] = full(w, 12, 100.0 * F.stddev_samp(r).over(_frame(w, 12)), r)
-        if second:
-            df = df.withColumns(second)
-        df = own_rows(df)
-        if "std20" in g:
-            df = df.withColumn("std20", F.col("_sd20"))
-        if "bollinger" in g:
-            df = (df.withColumn("ma20", F.col("_ma20"))
-                  .withColumn("bb_upper", F.col("_ma20") + 2.0 * F.col("_sd20"))
-                  .withColumn("bb_lower", F.col("_ma20") - 2.0 * F.col("_sd20")))
-        if "bb_width" in g:
-            df = df.withColumn("bb_width", safe_div(F.col("bb_upper") - F.col("bb_lower"), F.col("ma20")))
-        if "rsi" in g:
-            df = df.withColumn("rsi", 100.0 * safe_div(F.col("gain"), F.col("gain") + F.col("loss")))
-        if "roc6" in g:
-            df = df.withColumn("roc6", 100.0 * safe_div(x - F.col("_lag6"), F.col("_lag6")))
-        if "momentum" in g:
-            df = df.withColumn("momentum", x - F.col("_lag6"))
-        df = df.drop("_sd20", "_ma20", "_d", "_lag6")
+        step3["macd"] = F.col("ema12") - F.col("ema26")
+    if "std20" in g:
+        step3["std20"] = F.col("_sd20")
+    if "bollinger" in g:
+        step3["ma20"] = F.col("_ma20")
+        step3["bb_upper"] = F.col("_ma20") + 2.0 * F.col("_sd20")
+        step3["bb_lower"] = F.col("_ma20") - 2.0 * F.col("_sd20")
+    if "bb_width" in g:
+        upper = F.col("_ma20") + 2.0 * F.col("_sd20")
+        lower = F.col("_ma20") - 2.0 * F.col("_sd20")
+        step3["bb_width"] = safe_div(upper - lower, F.col("_ma20"))
+    if "rsi" in g:
+        step3["rsi"] = 100.0 * safe_div(F.col("gain"), F.col("gain") + F.col("loss"))
+    if "roc6" in g:
+        step3["roc6"] = 100.0 * safe_div(x - F.col("_lag6"), F.col("_lag6"))
+    if "momentum" in g:
+        step3["momentum"] = x - F.col("_lag6")
     if "candle" in g:
-        df = candle_spreads(df)
+        step3["close_open_diff"] = F.col("close") - F.col("open")
+        step3["high_low_diff"] = F.col("high") - F.col("low")
     if "calendar" in g:
-        df = calendar_parts(df)
+        step3["hour"] = F.hour(ts).cast("int")
+        step3["day_of_week"] = F.weekday(ts).cast("int")
+    if step3:
+        df = df.withColumns(step3)
     if "cyclical" in g:
-        df = cyclical_encoding(df)
-    return df
+        two_pi = 2.0 * math.pi
+        df = df.withColumns({
+            "hour_sin": F.sin(F.lit(two_pi) * F.col("hour") / 24.0),
+            "hour_cos": F.cos(F.lit(two_pi) * F.col("hour") / 24.0),
+            "day_sin": F.sin(F.lit(two_pi) * F.col("day_of_week") / 7.0),
+            "day_cos": F.cos(F.lit(two_pi) * F.col("day_of_week") / 7.0)})
+    if "macd_signal" in g:
+        sig_first, sig_second = ema_columns([("macd", 9, "macd_signal")], keys, ts, "_pos")
+        df = df.withColumns(sig_first).withColumns(sig_second).drop(*sig_first.keys())
+    return df.drop("_sd20", "_ma20", "_d", "_lag6", "_pos", *ema_first.keys())

@@ -1,11 +1,12 @@
-"""Row positions, blocked window frames and exact exponential averages.
-
-Rolling indicators count rows, not hours, so every series needs a gapless
-position.  A plain ``row_number`` over a whole series puts the series in
-one task; here positions come from per-bucket counts and their running
-totals instead, and windows run over fixed-size blocks of positions with
-the few neighbouring rows they need copied in (halo rows).  No task ever
-holds more than one block of a series, however long the series is.
+"""Row positions and exact exponential averages over ordered series.
+
+Rolling indicators count rows (bars), not hours.  All windows here are
+partitioned by the series keys, so after one exchange on the keys every
+later window, whatever its frame, reuses the same partitioning and costs
+only a local sort.  A series' bar count is bounded by its time span at
+the bar width (2,160 hourly bars for 90 days, 8,760 a year), not by the
+raw data volume, so a series partition stays small however many minute
+rows feed it.
 """
 
 from __future__ import annotations
@@ -13,140 +14,80 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise import SERIES_KEYS
 
-BLOCK_ROWS = 1024
-OWN = "_own"
-BLK = "_blk"
+# Largest exponent used when rescaling a running sum inside a block; keeps
+# every intermediate value far inside double range.
+MAX_EXPONENT = 500.0
 
 
-def time_index(df: DataFrame, keys: Sequence[str] = SERIES_KEYS, ts: str = "ts",
-               out: str = "pos", bucket_seconds: int = 1024 * 3600) -> DataFrame:
-    """Adds ``out``: 1 for a series' earliest row, counting up without gaps.
+def series_window(keys: Sequence[str] = SERIES_KEYS, ts: str = "ts") -> Window:
+    return Window.partitionBy(*keys).orderBy(ts)
 
-    Rows are counted per (series, time bucket); a running total of those
-    counts over the small bucket table gives each bucket's offset, and a
-    row number inside the bucket completes the position.  ``ts`` must be
-    unique within a series.
-    """
-    keys = list(keys)
-    bucket = F.floor(F.unix_micros(F.col(ts)) / (bucket_seconds * 1_000_000)).cast("long")
-    tagged = df.withColumn("_bucket", bucket)
-    counts = tagged.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    wb = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*keys, "_bucket",
-                            F.coalesce(F.sum("_n").over(wb), F.lit(0)).alias("_offset"))
-    wr = Window.partitionBy(*keys, "_bucket").orderBy(ts)
-    return (tagged.join(offsets, on=[*keys, "_bucket"], how="inner")
-            .withColumn(out, (F.col("_offset") + F.row_number().over(wr)).cast("long"))
-            .drop("_bucket", "_offset"))
-
-
-def with_halo(df: DataFrame, pos: str = "pos", back: int = 0, fwd: int = 0,
-              block: int = BLOCK_ROWS) -> DataFrame:
-    """Assigns rows to blocks of ``block`` positions and copies halo rows.
-
-    Each row lands in its own block (``_own`` true); the last ``back`` rows
-    of a block are also copied into the next block and the first ``fwd``
-    rows into the previous one (``_own`` false).  Windows partitioned by
-    series and ``_blk`` then see every row a frame of ``back`` rows behind
-    or ``fwd`` rows ahead needs; keep only ``_own`` rows afterwards.
-    """
-    if back > block or fwd > block:
-        raise ValueError("halo larger than a block")
-    p = F.col(pos) - 1
-    blk = F.floor(p / block).cast("long")
-    off = p - blk * block
-    copies = [F.struct(blk.alias(BLK), F.lit(True).alias(OWN))]
-    if back:
-        copies.append(F.when(off >= block - back,
-                             F.struct((blk + 1).alias(BLK), F.lit(False).alias(OWN))))
-    if fwd:
-        copies.append(F.when((off < fwd) & (blk > 0),
-                             F.struct((blk - 1).alias(BLK), F.lit(False).alias(OWN))))
-    arr = F.filter(F.array(*copies), lambda s: s.isNotNull())
-    return (df.withColumn("_copy", F.explode(arr))
-            .withColumn(BLK, F.col("_copy." + BLK))
-            .withColumn(OWN, F.col("_copy." + OWN))
-            .drop("_copy"))
 
+def time_index(df: DataFrame, keys: Sequence[str] = SERIES_KEYS, ts: str = "ts",
+               out: str = "pos") -> DataFrame:
+    """Adds ``out``: 1 for a series' earliest row, counting up without gaps."""
+    return df.withColumn(out, F.row_number().over(series_window(keys, ts)).cast("long"))
 
-def block_window(keys: Sequence[str] = SERIES_KEYS, pos: str = "pos"):
-    """Window over one block of a series (with its halo), in position order."""
-    return Window.partitionBy(*keys, BLK).orderBy(pos)
 
+def _decay(span: float) -> float:
+    return 1.0 - 2.0 / (span + 1.0)
 
-def own_rows(df: DataFrame) -> DataFrame:
-    return df.filter(F.col(OWN)).drop(OWN, BLK)
 
+def ema_columns(specs: Sequence[tuple[str, float, str]], keys: Sequence[str] = SERIES_KEYS,
+                ts: str = "ts", pos: str = "pos") -> tuple[dict[str, Column], dict[str, Column]]:
+    """Window expressions for unadjusted exponential averages, in two steps.
 
-def _decay(span: float) -> float:
-    return 1.0 - 2.0 / (span + 1.0)
+    e(1) = x(1) and e(r) = (1 - a)·e(r-1) + a·x(r), a = 2/(span + 1), over
+    each series from its first row; ``pos`` is the row's 1-based position
+    and ``x`` is never null.
 
+    Unrolled, e(r) = Σ_j d^(r-j)·z(j) with d = 1 - a, z(1) = x(1) and
+    z(j) = a·x(j).  Positions are cut into blocks of B rows; inside a block
+    a running sum of z·d^(-offset), rescaled by d^offset, gives the block's
+    own part P(r), and B is chosen so that d^(-B) stays within double range
+    (MAX_EXPONENT).  The value carried in from earlier blocks is
+    d^(offset+1)·P(end of previous block): the block before that one
+    contributes with weight d^B < e^-500, far below double precision, so
+    the result equals the sequential recurrence to rounding.
 
-def add_ema(df: DataFrame, specs: Sequence[tuple[str, float, str]],
-            keys: Sequence[str] = SERIES_KEYS, pos: str = "pos",
-            block: int | None = None) -> DataFrame:
-    """Unadjusted exponential averages, exact, for (source, span, output) specs.
-
-    e(1) = x(1) and e(r) = (1 - a) e(r-1) + a x(r) with a = 2 / (span + 1),
-    over each series from its first row.  ``pos`` must be gapless from 1 and
-    ``x`` non-null.
-
-    Within a block of positions the recurrence is a running sum of
-    x·d^(-offset), rescaled by d^offset (d = 1 - a); the block size keeps
-    those powers inside double range.  The value at the end of each block
-    carries into the next through a small per-block table, where a handful
-    of lags covers every earlier block whose weight is still above 1e-20.
+    Returns (first step, second step) column dicts: apply the first with
+    ``withColumns``, then the second.
     """
-    keys = list(keys)
-    if not specs:
-        return df
-    decays = [_decay(s) for _, s, _ in specs]
-    if block is None:
-        worst = max((-math.log(d) for d in decays if d > 0), default=1.0)
-        block = max(16, min(BLOCK_ROWS, int(500.0 / worst)))
+    w_series = series_window(keys, ts)
+    first: dict[str, Column] = {}
+    second: dict[str, Column] = {}
     p = F.col(pos) - 1
-    eb = F.floor(p / block).cast("long")
-    off = p - eb * block
-    w = Window.partitionBy(*keys, "_eb").orderBy(pos).rowsBetween(Window.unboundedPreceding, 0)
-    work = df.withColumn("_eb", eb).withColumn("_eoff", off)
-    part_cols = []
-    for (src, span, out), d in zip(specs, decays):
-        a = 1.0 - d
-        x = F.col(src)
-        if d == 0.0:
-            work = work.withColumn(out, x.cast("double"))
+    for src, span, out in specs:
+        d = _decay(span)
+        x = F.col(src).cast("double")
+        if d <= 0.0:
+            second[out] = x
             continue
+        a = 1.0 - d
+        block = max(1, int(MAX_EXPONENT / -math.log(d)))
+        blk = F.floor(p / block)
+        off = p - blk * block
         z = F.when(F.col(pos) == 1, x).otherwise(F.lit(a) * x)
-        scaled = z * F.pow(F.lit(d), -F.col("_eoff"))
-        pcol = f"_p_{out}"
-        work = work.withColumn(pcol, F.pow(F.lit(d), F.col("_eoff")) * F.sum(scaled).over(w))
-        part_cols.append((pcol, out, d))
-    if not part_cols:
-        return work.drop("_eb", "_eoff")
-    ends = work.filter(F.col("_eoff") == block - 1).select(*keys, "_eb", *[c for c, _, _ in part_cols])
-    wk = Window.partitionBy(*keys).orderBy("_eb")
-    carry_cols = []
-    for pcol, out, d in part_cols:
-        db = d ** block
-        terms = [F.col(pcol)]
-        m, weight = 1, db
-        while weight >= 1e-20 and m < 10_000:
-            terms.append(F.lit(weight) * F.coalesce(F.lag(pcol, m).over(wk), F.lit(0.0)))
-            m += 1
-            weight *= db
-        total = terms[0]
-        for t in terms[1:]:
-            total = total + t
-        carry_cols.append(total.alias(f"_c_{out}"))
-    carry = ends.select(*keys, (F.col("_eb") + 1).alias("_eb"), *carry_cols)
-    joined = work.join(carry, on=[*keys, "_eb"], how="left")
-    for pcol, out, d in part_cols:
-        joined = joined.withColumn(
-            out, F.col(pcol) + F.pow(F.lit(d), F.col("_eoff") + 1) * F.coalesce(F.col(f"_c_{out}"), F.lit(0.0)))
-    drop = ["_eb", "_eoff"] + [c for c, _, _ in part_cols] + [f"_c_{o}" for _, o, _ in part_cols]
-    return joined.drop(*drop)
+        w_block = (Window.partitionBy(*keys, blk).orderBy(ts)
+                   .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        part = F.pow(F.lit(d), off) * F.sum(z * F.pow(F.lit(d), -off)).over(w_block)
+        pcol = f"_ema_part_{out}"
+        first[pcol] = part
+        prev_end = F.last(F.when(off == block - 1, F.col(pcol)), ignorenulls=True).over(
+            w_series.rowsBetween(Window.unboundedPreceding, -1))
+        second[out] = F.col(pcol) + F.pow(F.lit(d), off + 1) * F.coalesce(prev_end, F.lit(0.0))
+    return first, second
+
+
+def add_ema(df: DataFrame, specs: Sequence[tuple[str, float, str]],
+            keys: Sequence[str] = SERIES_KEYS, ts: str = "ts", pos: str = "pos") -> DataFrame:
+    """Adds exact unadjusted exponential averages for (source, span, output) specs."""
+    first, second = ema_columns(specs, keys, ts, pos)
+    out = df.withColumns(first) if first else df
+    out = out.withColumns(second)
+    return out.drop(*first.keys())

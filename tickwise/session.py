@@ -69,14 +69,33 @@ def table_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/tables/{name}"
 
 
-def materialize(df: DataFrame, name: str | None = None) -> DataFrame:
-    """Write ``df`` to the shared folder and read it back.
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's reliable checkpoint folder, registering one if unset.
 
-    Cuts the lineage (so a lost executor recomputes from the written files,
-    not from the raw input) and lets several later jobs reuse the result.
+    ``spark.checkpoint.dir`` from the session wins; otherwise a folder under
+    the shared output root is used.
+    """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    conf = spark.conf.get(CHECKPOINT_CONF, None)
+    path = conf or f"{shared_dir(spark)}/checkpoints"
+    sc.setCheckpointDir(path)
+    return sc.getCheckpointDir() or path
+
+
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Writes ``df`` as Parquet under the shared checkpoint folder and reads it back.
+
+    Later branches that read the result start from these files instead of
+    recomputing the plan, a lost executor costs a re-read rather than a
+    rerun from the raw input, and adaptive execution sees the true size of
+    the result when it plans joins against it.  Each call writes a new,
+    uniquely named folder.
     """
     spark = df.sparkSession
-    label = name or "stage"
-    path = f"{shared_dir(spark)}/stages/{label}-{uuid.uuid4().hex[:12]}"
-    df.write.mode("overwrite").parquet(path)
+    root = ensure_checkpoint_dir(spark).rstrip("/")
+    path = f"{root}/tables/{name}-{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
