@@ -11,3 +11,22 @@ DataFrames.  Every step is a DataFrame transformation that runs per series
 SERIES_KEYS = ("venue", "symbol")
 
 __all__ = ["SERIES_KEYS"]
+
+
+def _pickle_by_value() -> None:
+    """Ship this package's functions to Python workers by value.
+
+    The Arrow-batched steps (model solves, neighbour search) run library
+    functions inside Spark's Python workers; pickling them by value means
+    the workers need no separate installation of the package.
+    """
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_pickle_by_value()
