@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwise import SERIES_KEYS
+from tickwise.models.knn import knn_predictions, neighbours
 from tickwise.models.linear import fit_from_moments, fit_linear, moments, predict, subtract_moments
 from tickwise.operators.features import MODEL_FEATURES, TARGETS
 from tickwise.operators.metrics import r2_verdict, regression_metrics
@@ -182,3 +183,61 @@ def history_with_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     fc = flat_forecast(prep).select(*KEYS, F.lit("forecast").alias("kind"), "ts",
                                     F.col("prediction").alias("price"))
     return history.unionByName(fc)
+
+
+KNN_GRID_K = (3, 5, 7, 9, 11)
+
+
+def _knn_frames(prep: DataFrame):
+    train = prep.filter(F.col("split") == "train").select(*KEYS, "ts", "features", "label")
+    test = prep.filter(F.col("split") == "test").select(*KEYS, "ts", "features", "actual", "lo", "hi")
+    return train, test
+
+
+def knn_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each test row's five nearest train rows of its series (Euclidean, scaled features)."""
+    train, test = _knn_frames(training_rows(spark, data_dir))
+    n = neighbours(test, train, 5, D, (2,), KEYS)
+    return n.select(*KEYS, "ts", "rank", "neighbor_ts", "distance")
+
+
+def knn_family_predictions(prep: DataFrame, k: int = 5, p: int = 2, weights: str = "uniform") -> DataFrame:
+    """Test-row predictions in price units of k-nearest-neighbour regression."""
+    train, test = _knn_frames(prep)
+    preds = knn_predictions(neighbours(test, train, k, D, (p,), KEYS), [k], KEYS)
+    scaled = F.col("uniform") if weights == "uniform" else F.col("distance")
+    return (test.join(preds.select(*KEYS, "ts", scaled.alias("pred")), on=[*KEYS, "ts"], how="inner")
+            .select(*KEYS, "ts", "actual",
+                    minmax_inverse(F.col("pred"), F.col("lo"), F.col("hi")).alias("prediction")))
+
+
+def knn_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean label of the five nearest train rows, per series, in price units."""
+    return knn_family_predictions(training_rows(spark, data_dir), 5, 2, "uniform")
+
+
+def knn_weighted_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inverse-distance weighted mean of the five nearest train rows, in price units."""
+    return knn_family_predictions(training_rows(spark, data_dir), 5, 2, "distance")
+
+
+def grid_search_knn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nearest-neighbour regression cross-validated over k, distance and weighting.
+
+    One search per fold and distance keeps the 11 nearest rows outside the
+    query's fold; every k and weighting is scored from that same list.
+    """
+    folded = _fold_rows(training_rows(spark, data_dir))
+    nbrs = neighbours(folded, folded, max(KNN_GRID_K), D, (1, 2), KEYS, group="fold")
+    preds = knn_predictions(nbrs, KNN_GRID_K, KEYS)
+    long = preds.select(*KEYS, "ts", "p", "k", F.explode(F.array(
+        F.struct(F.lit("uniform").alias("weights"), F.col("uniform").alias("pred")),
+        F.struct(F.lit("distance").alias("weights"), F.col("distance").alias("pred")))).alias("c"))
+    long = long.select(*KEYS, "ts", "p", "k", "c.weights", "c.pred")
+    scored = long.join(folded.select(*KEYS, "ts", "fold", "label"), on=[*KEYS, "ts"], how="inner")
+    err = F.col("label") - F.col("pred")
+    per_fold = scored.groupBy(*KEYS, "k", "p", "weights", "fold").agg((-F.avg(err * err)).alias("neg_mse"))
+    mean = per_fold.groupBy(*KEYS, "k", "p", "weights").agg(F.avg("neg_mse").alias("mean_neg_mse"))
+    order = (F.col("k") * 4 + (F.col("p") - 1) * 2 + F.when(F.col("weights") == "uniform", 0).otherwise(1))
+    ranked = rank_candidates(mean.withColumn("_order", order), "_order")
+    return ranked.select(*KEYS, "k", "p", "weights", "mean_neg_mse", "rank", "best")
