@@ -241,3 +241,167 @@ def grid_search_knn(spark: SparkSession, data_dir: str) -> DataFrame:
     order = (F.col("k") * 4 + (F.col("p") - 1) * 2 + F.when(F.col("weights") == "uniform", 0).otherwise(1))
     ranked = rank_candidates(mean.withColumn("_order", order), "_order")
     return ranked.select(*KEYS, "k", "p", "weights", "mean_neg_mse", "rank", "best")
+
+
+CANDIDATES = ("linear", "ridge", "knn")
+
+
+def candidate_predictions(prep: DataFrame) -> DataFrame:
+    """Test predictions of linear, ridge (alpha 1) and knn (k 5) tagged with model and position."""
+    parts = [linear_family_predictions(prep, 0.0).withColumn("model", F.lit("linear")).withColumn("position", F.lit(1)),
+             linear_family_predictions(prep, 1.0).withColumn("model", F.lit("ridge")).withColumn("position", F.lit(2)),
+             knn_family_predictions(prep, 5, 2, "uniform").withColumn("model", F.lit("knn")).withColumn("position", F.lit(3))]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def leaderboard(prep: DataFrame) -> DataFrame:
+    preds = candidate_predictions(prep)
+    m = regression_metrics(preds, [*KEYS, "model", "position"], count_name="test_rows")
+    return m.select(*KEYS, "model", F.col("position").cast("int"), "test_rows", "rmse", "mae", "r2",
+                    "mape", "zero_actuals")
+
+
+def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Linear, ridge and knn compared on each series' test rows with all four metrics."""
+    return leaderboard(training_rows(spark, data_dir))
+
+
+def winners(board: DataFrame) -> DataFrame:
+    """Lowest test rmse per series; ties to the earlier candidate."""
+    best = board.groupBy(*KEYS).agg(F.min_by(F.struct("model", "rmse"), F.struct("rmse", "position")).alias("b"))
+    return best.select(*KEYS, F.col("b.model").alias("model"), F.col("b.rmse").alias("rmse"))
+
+
+def best_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each series' winning candidate by test rmse."""
+    return winners(leaderboard(training_rows(spark, data_dir)))
+
+
+def actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last 200 test rows per series beside the untuned winner's predictions."""
+    prep = training_rows(spark, data_dir)
+    preds = cut_lineage(candidate_predictions(prep), "candidates")
+    win = winners(regression_metrics(preds, [*KEYS, "model", "position"], count_name="test_rows"))
+    chosen = preds.join(win.select(*KEYS, "model"), on=[*KEYS, "model"], how="inner")
+    w = Window.partitionBy(*KEYS).orderBy(F.col("ts").desc())
+    return (chosen.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= 200)
+            .select(*KEYS, "ts", "model", "actual", "prediction"))
+
+
+def tune_best(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tunes each series' winning family by cross-validation, refits on all train
+    rows and reports its hold-out metrics; linear winners are not tuned."""
+    prep = training_rows(spark, data_dir)
+    preds = cut_lineage(candidate_predictions(prep), "candidates")
+    win = winners(regression_metrics(preds, [*KEYS, "model", "position"], count_name="test_rows"))
+    folded = cut_lineage(_fold_rows(prep), "folds")
+
+    ridge_scores = cv_ridge_scores(folded, RIDGE_ALPHAS)
+    ridge_mean = ridge_scores.groupBy(*KEYS, "alpha").agg(F.avg("neg_mse").alias("mean_neg_mse"))
+    ridge_best = (rank_candidates(ridge_mean.withColumn("_order", F.col("alpha")), "_order")
+                  .filter("best").select(*KEYS, "alpha"))
+
+    nbrs = neighbours(folded, folded, max(KNN_GRID_K), D, (1, 2), KEYS, group="fold")
+    kp = knn_predictions(nbrs, KNN_GRID_K, KEYS)
+    long = kp.select(*KEYS, "ts", "p", "k", F.explode(F.array(
+        F.struct(F.lit("uniform").alias("weights"), F.col("uniform").alias("pred")),
+        F.struct(F.lit("distance").alias("weights"), F.col("distance").alias("pred")))).alias("c"))
+    long = long.select(*KEYS, "ts", "p", "k", "c.weights", "c.pred")
+    scored = long.join(folded.select(*KEYS, "ts", "fold", "label"), on=[*KEYS, "ts"], how="inner")
+    err = F.col("label") - F.col("pred")
+    per_fold = scored.groupBy(*KEYS, "k", "p", "weights", "fold").agg((-F.avg(err * err)).alias("neg_mse"))
+    mean = per_fold.groupBy(*KEYS, "k", "p", "weights").agg(F.avg("neg_mse").alias("mean_neg_mse"))
+    order = (F.col("k") * 4 + (F.col("p") - 1) * 2 + F.when(F.col("weights") == "uniform", 0).otherwise(1))
+    knn_best = rank_candidates(mean.withColumn("_order", order), "_order").filter("best").select(*KEYS, "k", "p", "weights")
+
+    train = prep.filter(F.col("split") == "train")
+    test = prep.filter(F.col("split") == "test")
+    # Ridge refit with each series' chosen alpha: moments once, one solve per series.
+    mom = moments(train, D, KEYS).join(ridge_best, on=KEYS, how="inner")
+    ridge_models = _fit_with_alpha_column(mom)
+    ridge_pred = (_scored(test, ridge_models).select(*KEYS, "ts", "actual", "prediction")
+                  .withColumn("model", F.lit("ridge")))
+    lin_pred = linear_family_predictions(prep, 0.0).withColumn("model", F.lit("linear"))
+    # Nearest neighbours with each series' chosen k, distance and weighting.
+    tr_knn, te_knn = _knn_frames(prep)
+    nb = neighbours(te_knn, tr_knn, max(KNN_GRID_K), D, (1, 2), KEYS)
+    kp_test = knn_predictions(nb, KNN_GRID_K, KEYS).join(knn_best, on=[*KEYS, "k", "p"], how="inner")
+    knn_scaled = F.when(F.col("weights") == "uniform", F.col("uniform")).otherwise(F.col("distance"))
+    knn_pred = (te_knn.join(kp_test.select(*KEYS, "ts", knn_scaled.alias("pred")), on=[*KEYS, "ts"], how="inner")
+                .select(*KEYS, "ts", "actual", minmax_inverse(F.col("pred"), F.col("lo"), F.col("hi")).alias("prediction"))
+                .withColumn("model", F.lit("knn")))
+    tuned = lin_pred.unionByName(ridge_pred).unionByName(knn_pred).join(win.select(*KEYS, "model"),
+                                                                        on=[*KEYS, "model"], how="inner")
+    metrics = regression_metrics(tuned, [*KEYS, "model"])
+    params = (win.select(*KEYS, "model")
+              .join(ridge_best, on=KEYS, how="left").join(knn_best, on=KEYS, how="left")
+              .select(*KEYS, "model",
+                      F.when(F.col("model") == "ridge", F.col("alpha")).alias("alpha"),
+                      F.when(F.col("model") == "knn", F.col("k")).cast("int").alias("k"),
+                      F.when(F.col("model") == "knn", F.col("p")).cast("int").alias("p"),
+                      F.when(F.col("model") == "knn", F.col("weights")).alias("weights")))
+    return (params.join(metrics, on=[*KEYS, "model"], how="inner")
+            .select(*KEYS, "model", "alpha", "k", "p", "weights", "rmse", "mae", "r2", "mape"))
+
+
+def _fit_with_alpha_column(mom: DataFrame) -> DataFrame:
+    """Solves each row's ridge system with the alpha stored on that row."""
+    import numpy as np
+    import pandas as pd
+    from pyspark.sql import types as T
+    from tickwise.models.linear import solve_normal
+
+    schema = T.StructType([mom.schema[k] for k in KEYS]
+                          + [T.StructField("intercept", T.DoubleType()),
+                             T.StructField("weights", T.ArrayType(T.DoubleType()))])
+
+    def solve(batches):
+        for pdf in batches:
+            rows = []
+            for r in pdf.to_dict("records"):
+                b, w = solve_normal(float(r["n"]), np.asarray(r["sx"], float), np.asarray(r["sxx"], float),
+                                    float(r["sy0"]), np.asarray(r["sxy0"], float), D, float(r["alpha"]))
+                rows.append({**{k: r[k] for k in KEYS}, "intercept": b, "weights": w.tolist()})
+            yield pd.DataFrame(rows, columns=schema.fieldNames())
+
+    return mom.mapInPandas(solve, schema)
+
+
+STAGES = ("loaded", "cleaned", "hourly", "features", "train", "test")
+
+
+def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per series after each stage, zero where a stage keeps nothing."""
+    from tickwise.operators.cleaning import usable
+    from tickwise.sources import read_minute_bars
+    from tickwise.plans.bars import hourly_bars
+
+    raw = read_minute_bars(spark, data_dir)
+    raw_counts = raw.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("loaded"),
+                                        F.sum(F.when(usable(), 1).otherwise(0)).alias("cleaned"))
+    hourly = hourly_bars(spark, data_dir).groupBy(*KEYS).agg(F.count(F.lit(1)).alias("hourly"))
+    prep = prepared_rows(spark, data_dir)
+    later = prep.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("features"),
+                                    F.sum(F.when(F.col("split") == "train", 1).otherwise(0)).alias("train"),
+                                    F.sum(F.when(F.col("split") == "test", 1).otherwise(0)).alias("test"))
+    wide = raw_counts.join(hourly, on=KEYS, how="left").join(later, on=KEYS, how="left")
+    cells = F.explode(F.array(*[F.struct(F.lit(s).alias("stage"),
+                                         F.coalesce(F.col(s), F.lit(0)).cast("long").alias("rows"))
+                                for s in STAGES]))
+    return wide.select(*KEYS, cells.alias("c")).select(*KEYS, "c.stage", "c.rows")
+
+
+def write_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the flat forecasts (partitioned by symbol) and the hold-out metrics;
+    returns the forecast table as stored.  A rerun replaces the partitions of
+    the series it writes."""
+    from tickwise.sources.sinks import output_location, write_and_read, write_table
+
+    prep = training_rows(spark, data_dir)
+    metrics = evaluate_predictions(linear_family_predictions(prep, 0.0))
+    write_table(metrics, output_location(spark, "holdout_metrics", data_dir), partition_by=["symbol"])
+    forecast = flat_forecast(prep)
+    return write_and_read(forecast, output_location(spark, "forecasts", data_dir), partition_by=["symbol"])
