@@ -405,3 +405,47 @@ def write_results(spark: SparkSession, data_dir: str) -> DataFrame:
     write_table(metrics, output_location(spark, "holdout_metrics", data_dir), partition_by=["symbol"])
     forecast = flat_forecast(prep)
     return write_and_read(forecast, output_location(spark, "forecasts", data_dir), partition_by=["symbol"])
+
+
+def _uniform(*cols):
+    """A deterministic uniform value in (0, 1) from a hash of the columns."""
+    h = F.xxhash64(*cols)
+    return (F.pmod(h, F.lit(1 << 53)).cast("double") + 0.5) / float(1 << 53)
+
+
+def gaussian_noise(seed: int, *cols):
+    """A standard normal value from two hashed uniforms (Box–Muller)."""
+    u1 = _uniform(F.lit(seed), F.lit(1), *cols)
+    u2 = _uniform(F.lit(seed), F.lit(2), *cols)
+    return F.sqrt(-2.0 * F.log(u1)) * F.cos(2.0 * 3.141592653589793 * u2)
+
+
+def perturbed_forecast(prep: DataFrame, steps: int = 12, sigma: float = 0.01, seed: int = 42) -> DataFrame:
+    """Forecast whose scaled features are multiplied by cumulative noise between steps.
+
+    Step 1 scores the origin row itself; before each later step s every
+    feature j is multiplied by (1 + sigma·z(s, j)), so step k sees the
+    product over s = 2..k.  z is a normal value derived from a hash of the
+    seed, series, origin, step and feature, so the result does not depend
+    on partitioning.  With sigma = 0 every step equals the flat forecast.
+    """
+    models = fit_linear(prep.filter(F.col("split") == "train"), D, KEYS, 0.0)
+    o = origins(prep)
+    stepped = o.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(steps))))
+
+    def factor(j):
+        return F.aggregate(
+            F.sequence(F.lit(2), F.greatest(F.col("step"), F.lit(2))), F.lit(1.0),
+            lambda acc, s: F.when(s <= F.col("step"), acc * (1.0 + sigma * gaussian_noise(
+                seed, F.col("venue"), F.col("symbol"), F.unix_micros("origin_ts"), s, j))).otherwise(acc))
+
+    mult = F.transform(F.sequence(F.lit(0), F.lit(D - 1)), factor)
+    noisy = stepped.withColumn("features", F.zip_with("features", mult, lambda x, m: x * m))
+    scored = _scored(noisy, models)
+    return scored.select(*KEYS, "origin_ts", F.col("step").cast("int"),
+                         (F.col("origin_ts") + F.make_dt_interval(hours=F.col("step"))).alias("ts"), "prediction")
+
+
+def forecast_perturbed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twelve-hour linear forecast with cumulative 1% feature noise between steps (seed 42)."""
+    return perturbed_forecast(training_rows(spark, data_dir))
