@@ -6,7 +6,7 @@ import pytest
 
 from tests.compare import assert_same_rows
 from tests.conftest import duck
-from tickwise.plans import bars, features, profile, training
+from tickwise.plans import bars, features, ingest, profile, scoring, training
 
 K = ["venue", "symbol"]
 
@@ -50,6 +50,13 @@ CASES = [
     (training.kfold_assign_rows, training.KFOLD_ASSIGN_SQL, K + ["ts"]),
     (training.latest_features, training.LATEST_FEATURES_SQL, K),
     (training.horizon_timestamps, training.HORIZON_TIMESTAMPS_SQL, K + ["step"]),
+    (scoring.forecast_log_latest, scoring.FORECAST_LOG_LATEST_SQL, K + ["model", "origin_ts", "step"]),
+    (scoring.forecast_log_scoring, scoring.FORECAST_LOG_SCORING_SQL, ["model", "step"]),
+    (scoring.metric_rmse, scoring.METRIC_RMSE_SQL, ["model"]),
+    (scoring.metric_mae, scoring.METRIC_MAE_SQL, ["model"]),
+    (scoring.metric_r2, scoring.METRIC_R2_SQL, ["model"]),
+    (scoring.metric_mape, scoring.METRIC_MAPE_SQL, ["model"]),
+    (ingest.csv_price_ingest, ingest.CSV_PRICE_INGEST_SQL, ["file_name", "line_no"]),
 ]
 
 
