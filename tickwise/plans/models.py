@@ -291,12 +291,11 @@ def actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
             .select(*KEYS, "ts", "model", "actual", "prediction"))
 
 
-def tune_best(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tunes each series' winning family by cross-validation, refits on all train
-    rows and reports its hold-out metrics; linear winners are not tuned."""
-    prep = training_rows(spark, data_dir)
-    preds = cut_lineage(candidate_predictions(prep), "candidates")
-    win = winners(regression_metrics(preds, [*KEYS, "model", "position"], count_name="test_rows"))
+def tuned_predictions(prep: DataFrame, win: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(predictions, parameters) of each series' tuned winner among linear,
+    ridge and knn: ridge takes the cross-validated alpha, knn the
+    cross-validated k, distance and weighting, linear is not tuned.  Each
+    tuned model is refitted on all train rows and scores the test rows."""
     folded = cut_lineage(_fold_rows(prep), "folds")
 
     ridge_scores = cv_ridge_scores(folded, RIDGE_ALPHAS)
@@ -319,13 +318,10 @@ def tune_best(spark: SparkSession, data_dir: str) -> DataFrame:
 
     train = prep.filter(F.col("split") == "train")
     test = prep.filter(F.col("split") == "test")
-    # Ridge refit with each series' chosen alpha: moments once, one solve per series.
     mom = moments(train, D, KEYS).join(ridge_best, on=KEYS, how="inner")
-    ridge_models = _fit_with_alpha_column(mom)
-    ridge_pred = (_scored(test, ridge_models).select(*KEYS, "ts", "actual", "prediction")
+    ridge_pred = (_scored(test, _fit_with_alpha_column(mom)).select(*KEYS, "ts", "actual", "prediction")
                   .withColumn("model", F.lit("ridge")))
     lin_pred = linear_family_predictions(prep, 0.0).withColumn("model", F.lit("linear"))
-    # Nearest neighbours with each series' chosen k, distance and weighting.
     tr_knn, te_knn = _knn_frames(prep)
     nb = neighbours(te_knn, tr_knn, max(KNN_GRID_K), D, (1, 2), KEYS)
     kp_test = knn_predictions(nb, KNN_GRID_K, KEYS).join(knn_best, on=[*KEYS, "k", "p"], how="inner")
@@ -335,7 +331,6 @@ def tune_best(spark: SparkSession, data_dir: str) -> DataFrame:
                 .withColumn("model", F.lit("knn")))
     tuned = lin_pred.unionByName(ridge_pred).unionByName(knn_pred).join(win.select(*KEYS, "model"),
                                                                         on=[*KEYS, "model"], how="inner")
-    metrics = regression_metrics(tuned, [*KEYS, "model"])
     params = (win.select(*KEYS, "model")
               .join(ridge_best, on=KEYS, how="left").join(knn_best, on=KEYS, how="left")
               .select(*KEYS, "model",
@@ -343,6 +338,17 @@ def tune_best(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.when(F.col("model") == "knn", F.col("k")).cast("int").alias("k"),
                       F.when(F.col("model") == "knn", F.col("p")).cast("int").alias("p"),
                       F.when(F.col("model") == "knn", F.col("weights")).alias("weights")))
+    return tuned, params
+
+
+def tune_best(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tunes each series' winning family by cross-validation, refits on all train
+    rows and reports its hold-out metrics; linear winners are not tuned."""
+    prep = training_rows(spark, data_dir)
+    preds = cut_lineage(candidate_predictions(prep), "candidates")
+    win = winners(regression_metrics(preds, [*KEYS, "model", "position"], count_name="test_rows"))
+    tuned, params = tuned_predictions(prep, win)
+    metrics = regression_metrics(tuned, [*KEYS, "model"])
     return (params.join(metrics, on=[*KEYS, "model"], how="inner")
             .select(*KEYS, "model", "alpha", "k", "p", "weights", "rmse", "mae", "r2", "mape"))
 
