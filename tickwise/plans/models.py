@@ -455,3 +455,14 @@ def perturbed_forecast(prep: DataFrame, steps: int = 12, sigma: float = 0.01, se
 def forecast_perturbed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twelve-hour linear forecast with cumulative 1% feature noise between steps (seed 42)."""
     return perturbed_forecast(training_rows(spark, data_dir))
+
+
+def knn_approx_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-nearest-neighbour regression per series with a cell-probing
+    approximate search, in price units."""
+    from tickwise.models.knn import approximate_neighbours
+
+    train, test = _knn_frames(training_rows(spark, data_dir))
+    preds = knn_predictions(approximate_neighbours(test, train, 5, D, KEYS), [5], KEYS)
+    return (test.join(preds.select(*KEYS, "ts", F.col("uniform").alias("pred")), on=[*KEYS, "ts"], how="inner")
+            .select(*KEYS, "ts", "actual", minmax_inverse(F.col("pred"), F.col("lo"), F.col("hi")).alias("prediction")))
