@@ -4,38 +4,42 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise import SERIES_KEYS
-from tickwise.functions import safe_div
 
 
 def corr_matrix(df: DataFrame, cols: Sequence[str], keys: Sequence[str] = SERIES_KEYS,
                 lower_only: bool = False) -> DataFrame:
     """(keys, col_a, col_b, corr) for every ordered pair of ``cols``.
 
-    One grouped aggregation computes each pair's sample covariance and each
-    column's sample deviation; the pairs are then unpivoted.  A constant
-    column or a series with fewer than two rows gives null.  With
-    ``lower_only`` only pairs whose ``col_a`` comes later than ``col_b``
-    are kept (each pair once, no diagonal).
+    Columns are centred on their series mean by a window (the rows are
+    already clustered by series, so this adds no exchange); one grouped
+    aggregation then sums the centred cross products, a plain sum per pair
+    that runs in generated code with partial aggregation.  A constant
+    column (min = max) or a series with fewer than two rows gives null.
+    With ``lower_only`` only pairs whose ``col_a`` comes later than
+    ``col_b`` are kept (each pair once, no diagonal).
     """
     keys = list(keys)
     cols = list(cols)
+    w = Window.partitionBy(*keys)
+    centred = df.select(*keys, *[(F.col(c) - F.avg(c).over(w)).alias(f"_c{i}") for i, c in enumerate(cols)],
+                        *[F.col(c).alias(f"_x{i}") for i, c in enumerate(cols)])
     aggs = [F.count(F.lit(1)).alias("_n")]
-    aggs += [F.stddev_samp(c).alias(f"_sd_{i}") for i, c in enumerate(cols)]
-    aggs += [F.covar_samp(a, b).alias(f"_cv_{i}_{j}")
-             for i, a in enumerate(cols) for j, b in enumerate(cols) if i < j]
-    stats = df.groupBy(*keys).agg(*aggs)
+    aggs += [(F.max(f"_x{i}") > F.min(f"_x{i}")).alias(f"_v{i}") for i in range(len(cols))]
+    aggs += [F.sum(F.col(f"_c{i}") * F.col(f"_c{j}")).alias(f"_s{i}_{j}")
+             for i in range(len(cols)) for j in range(i, len(cols))]
+    stats = centred.groupBy(*keys).agg(*aggs)
 
     def cell(i: int, j: int):
-        sd_i, sd_j = F.col(f"_sd_{i}"), F.col(f"_sd_{j}")
-        ok = (F.col("_n") >= 2) & (sd_i > 0) & (sd_j > 0)
+        a, b = min(i, j), max(i, j)
+        ok = (F.col("_n") >= 2) & F.col(f"_v{i}") & F.col(f"_v{j}")
         if i == j:
             return F.when(ok, F.lit(1.0))
-        cv = F.col(f"_cv_{min(i, j)}_{max(i, j)}")
-        return F.when(ok, safe_div(cv, sd_i * sd_j))
+        r = F.col(f"_s{a}_{b}") / F.sqrt(F.col(f"_s{a}_{a}") * F.col(f"_s{b}_{b}"))
+        return F.when(ok, F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
 
     pairs = [(i, j) for i in range(len(cols)) for j in range(len(cols))
              if not lower_only or i > j]
