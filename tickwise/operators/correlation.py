@@ -27,25 +27,28 @@ def corr_matrix(df: DataFrame, cols: Sequence[str], keys: Sequence[str] = SERIES
     w = Window.partitionBy(*keys)
     centred = df.select(*keys, *[(F.col(c) - F.avg(c).over(w)).alias(f"_c{i}") for i, c in enumerate(cols)],
                         *[F.col(c).alias(f"_x{i}") for i, c in enumerate(cols)])
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    aggs += [(F.max(f"_x{i}") > F.min(f"_x{i}")).alias(f"_v{i}") for i in range(len(cols))]
-    aggs += [F.sum(F.col(f"_c{i}") * F.col(f"_c{j}")).alias(f"_s{i}_{j}")
-             for i in range(len(cols)) for j in range(i, len(cols))]
-    stats = centred.groupBy(*keys).agg(*aggs)
-
-    def cell(i: int, j: int):
-        a, b = min(i, j), max(i, j)
-        ok = (F.col("_n") >= 2) & F.col(f"_v{i}") & F.col(f"_v{j}")
-        if i == j:
-            return F.when(ok, F.lit(1.0))
-        r = F.col(f"_s{a}_{b}") / F.sqrt(F.col(f"_s{a}_{a}") * F.col(f"_s{b}_{b}"))
-        return F.when(ok, F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
-
-    pairs = [(i, j) for i in range(len(cols)) for j in range(len(cols))
-             if not lower_only or i > j]
-    cells = F.explode(F.array(*[F.struct(F.lit(cols[i]).alias("col_a"), F.lit(cols[j]).alias("col_b"),
-                                         cell(i, j).alias("corr")) for i, j in pairs]))
-    return stats.select(*keys, cells.alias("c")).select(*keys, "c.col_a", "c.col_b", "c.corr")
+    m = len(cols)
+    tri = [(i, j) for i in range(m) for j in range(i, m)]
+    stats = centred.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.array(*[F.max(f"_x{i}") > F.min(f"_x{i}") for i in range(m)]).alias("_v"),
+        F.array(*[F.sum(F.col(f"_c{i}") * F.col(f"_c{j}")) for i, j in tri]).alias("_s"))
+    # Cell idx = a·m + b of the m×m matrix; the upper-triangle position of
+    # (lo, hi) in the sums array is lo·m - lo·(lo - 1)/2 + (hi - lo).
+    names = F.array(*[F.lit(c) for c in cols])
+    idx = F.col("_idx")
+    a, b = F.floor(idx / m).cast("int"), (idx % m).cast("int")
+    lo, hi = F.least(a, b), F.greatest(a, b)
+    pos = lambda p, q: p * m - F.floor(p * (p - 1) / 2).cast("int") + (q - p)
+    s_ab, s_aa, s_bb = F.get("_s", pos(lo, hi)), F.get("_s", pos(a, a)), F.get("_s", pos(b, b))
+    ok = (F.col("_n") >= 2) & F.get("_v", a) & F.get("_v", b)
+    r = F.when(a == b, F.lit(1.0)).otherwise(
+        F.least(F.greatest(s_ab / F.sqrt(s_aa * s_bb), F.lit(-1.0)), F.lit(1.0)))
+    cells = stats.withColumn("_idx", F.explode(F.sequence(F.lit(0), F.lit(m * m - 1))))
+    if lower_only:
+        cells = cells.filter(a > b)
+    return cells.select(*keys, F.get(names, a).alias("col_a"), F.get(names, b).alias("col_b"),
+                        F.when(ok, r).alias("corr"))
 
 
 def corr_pairs(df: DataFrame, cols: Sequence[str], keys: Sequence[str] = SERIES_KEYS) -> DataFrame:

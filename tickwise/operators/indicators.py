@@ -92,7 +92,10 @@ def add_indicators(bars: DataFrame, groups: Iterable[str] = ALL_GROUPS,
     g = _expand(groups)
     w = Window.partitionBy(*keys).orderBy(ts)
     x = F.col(close)
-    df = bars.repartition(*keys).withColumn("_pos", F.row_number().over(w))
+    # An explicit partition count keeps adaptive execution from merging the
+    # series into a few tasks: the window work is CPU-bound, not I/O-bound.
+    parts = int(bars.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    df = bars.repartition(parts, *keys).withColumn("_pos", F.row_number().over(w))
     pos = F.col("_pos")
 
     step1: dict[str, Column] = {}
