@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickwise.plans.bars import HOURLY_BARS_SQL
 from tickwise.sources.sinks import output_location
 from tickwise.streaming.stream_bars import StreamingHourlyBars, minute_stream
 
@@ -40,5 +39,3 @@ def stream_hourly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     job.run(minute_stream(spark, data_dir))
     return job.bars()
 
-
-__all__ = ["stream_hourly_bars", "STREAM_HOURLY_BARS_SQL", "HOURLY_BARS_SQL"]

@@ -25,7 +25,6 @@ from tickwise import SERIES_KEYS
 from tickwise.operators.bars import bucket_start
 from tickwise.operators.cleaning import latest_minutes, usable
 from tickwise.operators.features import FEATURE_TABLE_COLUMNS, feature_table
-from tickwise.sources.tables import MINUTE_BARS_SCHEMA
 from tickwise.streaming.tables import read_or_empty, read_progress, replace_partitions, write_progress
 
 KEYS = list(SERIES_KEYS)
@@ -151,5 +150,3 @@ def run_batches(maintainer: HourlyBarMaintainer, feed: DataFrame, batches: int =
             break
     return applied
 
-
-__all__ = ["HourlyBarMaintainer", "run_batches", "batch_bounds", "bars_with_tombstones", "MINUTE_BARS_SCHEMA"]
