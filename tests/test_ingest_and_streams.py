@@ -63,3 +63,14 @@ def test_stream_matches_reference_sql(spark, sf_small):
     assert_same_rows(got, want, ["venue", "symbol", "ts"], rel=1e-9)
     again = streams.stream_hourly_bars(spark, sf_small).toPandas()
     assert len(again) == len(got)
+
+
+def test_incremental_features_equal_full_recompute(spark, sf_small):
+    from tickwise.operators.features import feature_table
+
+    root = tempfile.mkdtemp(prefix="tickwise-incr-features-")
+    m = HourlyBarMaintainer(spark, root, with_features=True)
+    run_batches(m, read_minute_bars(spark, sf_small), 3)
+    got = m.features().toPandas()
+    want = feature_table(m.bars()).toPandas()
+    assert_same_rows(got, want, ["venue", "symbol", "ts"], rel=1e-9, abs_=1e-12)

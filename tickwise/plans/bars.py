@@ -46,14 +46,14 @@ FROM minute_bars
 """
 
 DROP_MISSING_ROWS_SQL = f"""
-SELECT venue, symbol, seq, ts, open, high, low, close, volume, ingest_ts, source
+SELECT venue, symbol, seq, ts, open, high, low, close, volume, ingest_ts::TIMESTAMP AS ingest_ts, source
 FROM ({USABLE_MINUTES_SQL}) u
 """
 
 HOURLY_OHLCV_SQL = HOURLY_BARS_SQL
 
 MINUTE_BARS_LATEST_SQL = """
-SELECT venue, symbol, seq, ts, open, high, low, close, volume, ingest_ts, source
+SELECT venue, symbol, seq, ts, open, high, low, close, volume, ingest_ts::TIMESTAMP AS ingest_ts, source
 FROM minute_bars WHERE ts IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY venue, symbol, ts ORDER BY seq DESC) = 1
 """

@@ -18,8 +18,10 @@ LOG_COLUMNS = ["forecast_id", "venue", "symbol", "model", "origin_ts", "step", "
 
 # Current issue per series, model label, origin and step.
 LATEST_LOG_SQL = """
-SELECT forecast_id, venue, symbol, replace(lower(trim(model)), '_', '') AS model, origin_ts, step, target_ts,
-       CASE WHEN isnan(predicted_close) THEN NULL ELSE predicted_close END AS predicted_close, issued_at
+SELECT forecast_id, venue, symbol, replace(lower(trim(model)), '_', '') AS model, origin_ts::TIMESTAMP AS origin_ts,
+       step, target_ts::TIMESTAMP AS target_ts,
+       CASE WHEN isnan(predicted_close) THEN NULL ELSE predicted_close END AS predicted_close,
+       issued_at::TIMESTAMP AS issued_at
 FROM forecast_log
 QUALIFY row_number() OVER (PARTITION BY venue, symbol, replace(lower(trim(model)), '_', ''), origin_ts, step
                            ORDER BY issued_at DESC, forecast_id DESC) = 1
