@@ -80,7 +80,7 @@ class HourlyBarMaintainer:
     def pending(self, feed: DataFrame) -> DataFrame:
         """Rows of ``feed`` not yet applied."""
         last = self.progress()
-        return feed if last is None else feed.filter(F.unix_micros("ingest_ts") > F.lit(last))
+        return feed if last is None else feed.filter(F.col("ingest_ts") > F.timestamp_micros(F.lit(last)))
 
     def apply(self, batch: DataFrame, upto: int) -> None:
         """Applies one batch (rows with ingest_ts up to ``upto`` epoch
@@ -143,7 +143,7 @@ def run_batches(maintainer: HourlyBarMaintainer, feed: DataFrame, batches: int =
         last = maintainer.progress()
         if last is not None and bound <= last:
             continue
-        pending = maintainer.pending(feed).filter(F.unix_micros("ingest_ts") <= F.lit(bound))
+        pending = maintainer.pending(feed).filter(F.col("ingest_ts") <= F.timestamp_micros(F.lit(bound)))
         maintainer.apply(pending, bound)
         applied += 1
         if stop_after is not None and applied >= stop_after:
