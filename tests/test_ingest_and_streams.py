@@ -57,7 +57,7 @@ def test_incremental_bars_restart_and_replay(spark, sf_small):
     assert np.allclose(a[["open", "high", "low", "close", "volume"]], b[["open", "high", "low", "close", "volume"]])
 
 
-def test_stream_matches_reference_sql(spark, sf_small):
+def test_stream_matches_sql_statement(spark, sf_small):
     got = streams.stream_hourly_bars(spark, sf_small).toPandas()
     want = duck(sf_small).execute(streams.STREAM_HOURLY_BARS_SQL).df()
     assert_same_rows(got, want, ["venue", "symbol", "ts"], rel=1e-9)

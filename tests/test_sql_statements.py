@@ -61,7 +61,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql,key", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf_small, job, sql, key):
+def test_matches_sql_statement(spark, sf_small, job, sql, key):
     got = job(spark, sf_small).toPandas()
     want = duck(sf_small).execute(sql).df()
     assert_same_rows(got, want, key, rel=1e-8, abs_=1e-9)
