@@ -3,18 +3,25 @@ units, compare, cross-validate and forecast."""
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickwise import SERIES_KEYS
-from tickwise.models.knn import knn_predictions, neighbours
-from tickwise.models.linear import fit_from_moments, fit_linear, moments, predict, subtract_moments
+from tickwise.models.knn import approximate_neighbours, knn_predictions, neighbours
+from tickwise.models.linear import fit_from_moments, fit_linear, moments, predict, solve_normal, subtract_moments
+from tickwise.operators.cleaning import usable
 from tickwise.operators.features import MODEL_FEATURES, TARGETS
 from tickwise.operators.metrics import r2_verdict, regression_metrics
 from tickwise.operators.prepare import kfold_assign, minmax_inverse, minmax_scale, chrono_split
+from tickwise.plans.bars import hourly_bars
 from tickwise.plans.features import complete_feature_rows
 from tickwise.plans.training import horizon_rows, prepared_rows
 from tickwise.session import cut_lineage
+from tickwise.sources import read_minute_bars
+from tickwise.sources.sinks import output_location, write_and_read, write_table
 
 KEYS = list(SERIES_KEYS)
 D = len(MODEL_FEATURES)
@@ -355,11 +362,6 @@ def tune_best(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fit_with_alpha_column(mom: DataFrame) -> DataFrame:
     """Solves each row's ridge system with the alpha stored on that row."""
-    import numpy as np
-    import pandas as pd
-    from pyspark.sql import types as T
-    from tickwise.models.linear import solve_normal
-
     schema = T.StructType([mom.schema[k] for k in KEYS]
                           + [T.StructField("intercept", T.DoubleType()),
                              T.StructField("weights", T.ArrayType(T.DoubleType()))])
@@ -381,10 +383,6 @@ STAGES = ("loaded", "cleaned", "hourly", "features", "train", "test")
 
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per series after each stage, zero where a stage keeps nothing."""
-    from tickwise.operators.cleaning import usable
-    from tickwise.sources import read_minute_bars
-    from tickwise.plans.bars import hourly_bars
-
     raw = read_minute_bars(spark, data_dir)
     raw_counts = raw.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("loaded"),
                                         F.sum(F.when(usable(), 1).otherwise(0)).alias("cleaned"))
@@ -404,8 +402,6 @@ def write_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the flat forecasts (partitioned by symbol) and the hold-out metrics;
     returns the forecast table as stored.  A rerun replaces the partitions of
     the series it writes."""
-    from tickwise.sources.sinks import output_location, write_and_read, write_table
-
     prep = training_rows(spark, data_dir)
     metrics = evaluate_predictions(linear_family_predictions(prep, 0.0))
     write_table(metrics, output_location(spark, "holdout_metrics", data_dir), partition_by=["symbol"])
@@ -460,8 +456,6 @@ def forecast_perturbed(spark: SparkSession, data_dir: str) -> DataFrame:
 def knn_approx_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-nearest-neighbour regression per series with a cell-probing
     approximate search, in price units."""
-    from tickwise.models.knn import approximate_neighbours
-
     train, test = _knn_frames(training_rows(spark, data_dir))
     preds = knn_predictions(approximate_neighbours(test, train, 5, D, KEYS), [5], KEYS)
     return (test.join(preds.select(*KEYS, "ts", F.col("uniform").alias("pred")), on=[*KEYS, "ts"], how="inner")
