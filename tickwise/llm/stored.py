@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickwise.session import ensure_checkpoint_dir
 
@@ -14,6 +15,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def text_key(text: str) -> Column:
+    """Names a text by half of its SHA-256; a null text counts as empty."""
+    return F.substring(F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256)), 1, 16)
+
+
+def distinct_texts(documents: DataFrame) -> DataFrame:
+    """``text_key`` and ``text`` of every distinct text; copies are combined before they are shuffled."""
+    return (documents.select(text_key("text").alias("text_key"), F.coalesce("text", F.lit("")).alias("text"))
+            .groupBy("text_key").agg(F.first("text").alias("text")))
+
+
 class StageTables:
     """Tables written during one job and read again by its later steps.
 
@@ -54,6 +66,4 @@ def join_small(big: DataFrame, small: DataFrame, keys: list[str], how: str = "le
     ``small`` is broadcast only when its counted rows are at most
     ``max_rows``; beyond that Spark shuffles both sides and splits hot keys.
     """
-    from pyspark.sql import functions as F
-
     return big.join(F.broadcast(small) if small.count() <= max_rows else small, keys, how)

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm.stored import StageTables, read_table
+from tickwise.llm.stored import StageTables, distinct_texts, read_table
 from tickwise.llm.suffix_array import common_prefixes, suffix_array
 from tickwise.llm.wordhash import SpanHasher, text_chunks
 
@@ -39,11 +39,6 @@ SHARD_BYTES = 1 << 20
 GROUP_SEGMENTS = 500
 
 
-def text_key(text: str) -> F.Column:
-    """Names a text by half of its SHA-256, as ``_describe`` does."""
-    return F.substring(F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256)), 1, 16)
-
-
 def _repeats_inside(piece: bytes, starts: int, length: int) -> bool:
     """Whether a segment may hold one string twice.
 
@@ -214,8 +209,8 @@ def remove_repeats(documents: DataFrame, tables: StageTables, keep: Sequence[str
     compared = shared.where("variants > 1 or inside").select("anchor", "variants", "one.*")
     # Texts that hold a shared segment are fetched once and serve both the comparison and the cut.
     wanted = compared.select("text_key").union(repeated.select("text_key")).distinct()
-    distinct = texts.select(text_key("text").alias("text_key"), F.encode("text", "UTF-8").alias("raw")).groupBy("text_key").agg(F.first("raw").alias("raw"))
-    fetched = tables.cut(distinct.join(wanted, "text_key", "left_semi"), "texts")
+    fetched = tables.cut(distinct_texts(texts).join(wanted, "text_key", "left_semi")
+                         .select("text_key", F.encode("text", "UTF-8").alias("raw")), "texts")
     pieces = tables.cut(compared.join(fetched, "text_key").select(
         "text_key", "anchor", "variants", "at", "starts",
         F.substring("raw", F.col("at") + 1, F.col("starts") + (length - 1)).alias("piece")), "pieces")
