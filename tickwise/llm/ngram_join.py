@@ -64,7 +64,7 @@ def _describe(documents: DataFrame) -> DataFrame:
 
 
 def _first_fifth(documents: DataFrame, common: np.ndarray) -> DataFrame:
-    """``text_key``, ``digest`` and ``first``, the shingles of which alike sets share one.
+    """``text_key``, ``digest`` and ``first``, the shingles of which alike sets share one; ``rare`` of them are not common.
 
     ``common`` holds the common shingles, the most common last.
     """
@@ -74,7 +74,7 @@ def _first_fifth(documents: DataFrame, common: np.ndarray) -> DataFrame:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, place = table.value
         for batch in batches:
-            at_row, digests, firsts = [], [], []
+            at_row, digests, firsts, rare = [], [], [], []
             for row, shingles in shingle_sets(batch.column(1)):
                 if len(shingles):
                     at_row.append(row)
@@ -82,6 +82,7 @@ def _first_fifth(documents: DataFrame, common: np.ndarray) -> DataFrame:
                     at = np.minimum(np.searchsorted(known, shingles), len(known) - 1) if len(known) else np.zeros(len(shingles), int)
                     late = known[at] == shingles if len(known) else np.zeros(len(shingles), bool)
                     first = shingles[~late][:wanted]
+                    rare.append(len(first))
                     if len(first) < wanted:
                         ordered = shingles[late][np.argsort(place[at[late]])]
                         first = np.concatenate([first, ordered[:wanted - len(first)]])
@@ -89,37 +90,40 @@ def _first_fifth(documents: DataFrame, common: np.ndarray) -> DataFrame:
                     firsts.append(first.view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(at_row, pa.int64())), pa.array(digests, pa.binary()),
-                 pa.array(firsts, pa.list_(pa.int64()))], ["text_key", "digest", "first"])
+                 pa.array(firsts, pa.list_(pa.int64())), pa.array(rare, pa.int32())], ["text_key", "digest", "first", "rare"])
 
     return documents.select(text_key("text").alias("text_key"), "text").mapInArrow(
-        rows, "text_key binary, digest binary, first array<long>")
+        rows, "text_key binary, digest binary, first array<long>, rare int")
 
 
-def _fragments(texts: DataFrame) -> DataFrame:
-    """The shingles of every text by fragment of the global order."""
+def _possible() -> F.Column:
+    """Whether the sets described by ``x`` and ``y`` can be alike by size and shingles of their own."""
+    nx, ny = F.col("x.n"), F.col("y.n")
+    missing = F.when(F.col("x.own").isNotNull() & F.col("y.own").isNotNull(),
+                     9 * F.least(nx - F.col("x.own"), ny - F.col("y.own")) >= 4 * (nx + ny)).otherwise(True)
+    return (5 * F.least(nx, ny) >= 4 * F.greatest(nx, ny)) & missing
+
+
+def _alike(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs ``(a, b)`` whose sets overlap by four fifths of their union.
+
+    Texts travel instead of their shingles, which take several times the space.
+    """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            nodes, fragments, parts = [], [], []
-            column = batch.column(0).to_pylist()
-            for row, shingles in shingle_sets(batch.column(1)):
-                cuts = np.searchsorted(shingles, np.arange(1, FRAGMENTS, dtype=np.uint64) * np.uint64((1 << 64) // FRAGMENTS))
-                for fragment, part in enumerate(np.split(shingles, cuts)):
-                    nodes.append(column[row])
-                    fragments.append(fragment)
-                    parts.append(part.view(np.int64))
-            yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(fragments, pa.int32()),
-                                              pa.array(parts, pa.list_(pa.int64()))], ["node", "fragment", "part"])
-
-    return texts.select("node", "text").mapInArrow(rows, "node long, fragment int, part array<long>")
-
-
-def _alike(pairs: DataFrame, fragments: DataFrame) -> DataFrame:
-    """The pairs ``(a, b)`` with sizes ``na`` and ``nb`` whose sets overlap by four fifths of their union."""
-    left = fragments.select(F.col("node").alias("a"), "fragment", F.col("part").alias("part_a"))
-    right = fragments.select(F.col("node").alias("b"), "fragment", F.col("part").alias("part_b"))
-    partial = (pairs.join(left, "a").join(right, ["b", "fragment"])
-               .select("a", "b", "na", "nb", F.size(F.array_intersect("part_a", "part_b")).alias("overlap")))
+            left, right = ([s for _, s in shingle_sets(batch.column(c))] for c in ("text_a", "text_b"))
+            cuts = np.arange(1, FRAGMENTS, dtype=np.uint64) * np.uint64((1 << 64) // FRAGMENTS)
+            overlaps = [len(np.intersect1d(x, y, assume_unique=True)) for a, b in zip(left, right)
+                        for x, y in zip(np.split(a, np.searchsorted(a, cuts)), np.split(b, np.searchsorted(b, cuts)))]
+            each = pa.array(np.repeat(np.arange(batch.num_rows), FRAGMENTS))
+            yield pa.RecordBatch.from_arrays([*(batch.column(c).take(each) for c in ("a", "b", "na", "nb")),
+                                              pa.array(overlaps, pa.int64())], ["a", "b", "na", "nb", "overlap"])
+
+    partial = (pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
+               .join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
+               .select("a", "b", "na", "nb", "text_a", "text_b")
+               .mapInArrow(rows, "a long, b long, na long, nb long, overlap long"))
     return (partial.groupBy("a", "b", "na", "nb").agg(F.sum("overlap").alias("overlap"))
             .where("5 * overlap >= 4 * (na + nb - overlap)").select("a", "b"))
 
@@ -133,42 +137,48 @@ def similar_groups(documents: DataFrame, tables: StageTables) -> DataFrame:
     order = np.array([r.shingle for r in reversed(common)], np.int64).view(np.uint64)
     named = rows.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
     firsts = _first_fifth(documents, order).groupBy("digest").agg(
-        F.first("first").alias("first"), F.min("text_key").alias("text_key"))
+        F.first("first").alias("first"), F.first("rare").alias("rare"), F.min("text_key").alias("text_key"))
     classes = tables.cut(named.join(firsts, "digest").withColumn("node", F.monotonically_increasing_id()), "classes")
-    posts = classes.select("node", "n", F.explode("first").alias("shingle"))
+    posts = classes.select("node", "rare", F.posexplode("first").alias("at", "shingle"))
     shared = posts.groupBy("shingle").count().where("count > 1").select("shingle")
     posts = tables.cut(posts.join(shared, "shingle", "left_semi"), "posts")
-    nodes = classes.select("node", "text_key").join(posts.select("node").distinct(), "node", "left_semi")
-    fragments = tables.cut(_fragments(distinct_texts(documents).join(nodes, "text_key")), "fragments")
-
-    near = lambda a, b: (5 * F.least(a, b) >= 4 * F.greatest(a, b))
+    fetched = classes.select("node", "text_key").join(posts.select("node").distinct(), "node", "left_semi")
+    texts = tables.cut(distinct_texts(documents).join(fetched, "text_key").select("node", "text"), "texts")
+
+    # Where the first fifth reaches the common shingles it holds all rare ones, so rare
+    # shingles found nowhere else are missing from any partner of which that holds too.
+    met = posts.where("at < rare").groupBy("node").agg(F.count("*").alias("met"))
+    nodes = tables.cut(classes.join(met, "node", "left").select("node", "n", "rare", F.when(
+        F.col("rare") < F.size("first"), F.col("rare") - F.coalesce("met", F.lit(0))).alias("own")), "nodes")
     links = spark.createDataFrame([], "a long, b long")
     labels = spark.createDataFrame([], "node long, label long")
     for turn in range(HUB_ROUNDS + 1):
-        known = posts.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-        pick = F.xxhash64("node", F.lit(turn))
+        placed = nodes.join(labels, "node", "left").select(
+            "node", "rare", F.coalesce("label", "node").alias("label"), F.struct("node", "n", "own").alias("set"))
+        known = posts.select("node", "shingle").join(placed, "node")
+        # The text that others were copied from has the fewest shingles of its own.
+        pick = F.struct("rare", F.xxhash64("node", F.lit(turn))) if turn == 0 else F.struct(F.xxhash64("node", F.lit(turn)))
         groups = known.groupBy("shingle").agg(
             F.min("label").alias("low"), F.max("label").alias("high"),
-            F.min_by(F.struct("node", "n", "label"), pick).alias("hub")).where("low <> high")
+            F.min_by(F.struct("set", "label"), pick).alias("hub")).where("low <> high")
         open_ = known.join(groups, "shingle")
         if turn < HUB_ROUNDS:
             pairs = open_.where(F.col("label") != F.col("hub.label")).select(
-                F.col("node").alias("a"), F.col("hub.node").alias("b"), F.col("n").alias("na"), F.col("hub.n").alias("nb"))
+                F.col("set").alias("x"), F.col("hub.set").alias("y"))
         else:
             # The label most members have is not paired with itself.
             counts = open_.groupBy("shingle", "label").count()
             major = counts.groupBy("shingle").agg(F.max_by("label", F.struct("count", "label")).alias("major"))
             rest = open_.join(major, "shingle")
-            minor = rest.where("label <> major").select("shingle", F.col("node").alias("a"), F.col("n").alias("na"), F.col("label").alias("la"))
-            others = rest.select("shingle", F.col("node").alias("b"), F.col("n").alias("nb"), F.col("label").alias("lb"), "major")
-            pairs = minor.join(others, "shingle").where("la <> lb and (lb = major or a > b)").select("a", "b", "na", "nb")
-        pairs = pairs.where(near(F.col("na"), F.col("nb"))).select(
-            F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"),
-            F.when(F.col("a") > F.col("b"), F.col("na")).otherwise(F.col("nb")).alias("na"),
-            F.when(F.col("a") > F.col("b"), F.col("nb")).otherwise(F.col("na")).alias("nb")).distinct()
-        links = tables.cut(links.union(_alike(pairs, fragments)), f"links-{turn}")
+            minor = rest.where("label <> major").select("shingle", F.col("set").alias("x"), F.col("label").alias("lx"))
+            others = rest.select("shingle", F.col("set").alias("y"), F.col("label").alias("ly"), "major")
+            pairs = minor.join(others, "shingle").where(
+                (F.col("lx") != F.col("ly")) & ((F.col("ly") == F.col("major")) | (F.col("x.node") > F.col("y.node"))) & _possible())
+        pairs = pairs.where(_possible()).select(F.greatest("x", "y").alias("x"), F.least("x", "y").alias("y")).distinct().select(
+            F.col("x.node").alias("a"), F.col("y.node").alias("b"), F.col("x.n").alias("na"), F.col("y.n").alias("nb"))
+        links = tables.cut(links.union(_alike(pairs, texts)), f"links-{turn}")
         labels = tables.cut(connected_components(links, tables, f"components-{turn}"), f"labels-{turn}")
-    tables.drop("posts", "fragments")
+    tables.drop("posts", "nodes", "texts")
     placed = classes.select("digest", "doc_id", "node").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     smallest = placed.groupBy("label").agg(F.min("doc_id").alias("component_id"))
     by_digest = placed.join(smallest, "label").select("digest", "component_id")
