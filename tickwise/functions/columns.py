@@ -43,3 +43,8 @@ def array_dot(a: str | Column, b: str | Column) -> Column:
     """Dot product of two equally long double arrays, evaluated in the JVM."""
     return F.aggregate(F.zip_with(col_(a), col_(b), lambda x, y: x * y),
                        F.lit(0.0), lambda acc, v: acc + v)
+
+
+def utc_date(ts: Column) -> Column:
+    """Calendar date of a timestamp in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))

@@ -24,7 +24,7 @@ def resample_ohlcv(df: DataFrame, keys: Sequence[str] = SERIES_KEYS,
     """Bars per series and bucket from minute rows with epoch-second ``ts``.
 
     open is the open of the earliest row and close the close of the latest,
-    equal stamps ordered by ``order``; high is the largest high, low the
+    equal stamps ordered by the whole number ``order``; high is the largest high, low the
     smallest low and volume the sum over all rows, repeats included.  A
     bucket without usable rows gives no bar.  The grouping key holds the
     bucket, so a hot series is spread over many reducers, and the partial
@@ -32,7 +32,10 @@ def resample_ohlcv(df: DataFrame, keys: Sequence[str] = SERIES_KEYS,
     """
     if clean:
         df = drop_missing(df)
-    first_last = F.struct(F.col("ts"), F.col(order))
+    # One number that orders by stamp, then by ``order``: unlike a struct it lets Spark
+    # aggregate by hash, without sorting.  Seven decimals tell apart all stamps a double can hold.
+    stamp = (F.col("ts").cast("decimal(18,7)") * 10_000_000).cast("decimal(18,0)")
+    first_last = (stamp * F.lit("1" + 19 * "0").cast("decimal(20,0)") + F.coalesce(F.col(order), F.lit(-1)).cast("decimal(19,0)"))
     return (df.groupBy(*keys, bucket_start(F.col("ts"), every_seconds).alias("ts"))
             .agg(F.min_by("open", first_last).alias("open"),
                  F.max("high").alias("high"),

@@ -39,10 +39,20 @@ def full(w: Window, n: int, value: Column, probe: Column) -> Column:
     return F.when(F.count(probe).over(_frame(w, n)) == n, value)
 
 
+def utc_hour(ts: str) -> Column:
+    """Hour of day 0-23 in UTC, whatever the session's time zone."""
+    return F.pmod(F.floor(F.unix_seconds(ts) / 3600), F.lit(24)).cast("int")
+
+
+def utc_weekday(ts: str) -> Column:
+    """Day of week in UTC, Monday 0; the epoch began on a Thursday."""
+    return F.pmod(F.floor(F.unix_seconds(ts) / 86400) + 3, F.lit(7)).cast("int")
+
+
 def calendar_parts(df: DataFrame, ts: str = "ts") -> DataFrame:
     """hour 0-23 and day_of_week with Monday 0 and Sunday 6, in UTC."""
-    return (df.withColumn("hour", F.hour(ts).cast("int"))
-            .withColumn("day_of_week", F.weekday(ts).cast("int")))
+    return (df.withColumn("hour", utc_hour(ts))
+            .withColumn("day_of_week", utc_weekday(ts)))
 
 
 def cyclical_encoding(df: DataFrame) -> DataFrame:
@@ -159,8 +169,8 @@ def add_indicators(bars: DataFrame, groups: Iterable[str] = ALL_GROUPS,
         step3["close_open_diff"] = F.col("close") - F.col("open")
         step3["high_low_diff"] = F.col("high") - F.col("low")
     if "calendar" in g:
-        step3["hour"] = F.hour(ts).cast("int")
-        step3["day_of_week"] = F.weekday(ts).cast("int")
+        step3["hour"] = utc_hour(ts)
+        step3["day_of_week"] = utc_weekday(ts)
     if step3:
         df = df.withColumns(step3)
     if "cyclical" in g:

@@ -80,7 +80,7 @@ def drop_missing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_ohlcv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the hourly bar table partitioned by symbol and returns it as stored."""
     path = output_location(spark, "hourly_bars", data_dir)
-    return write_and_read(hourly_bars(spark, data_dir), path, partition_by=["symbol"])
+    return write_and_read(hourly_bars(spark, data_dir), path, partition_by=["symbol"], replace="all")
 
 
 def minute_bars_latest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,4 +88,4 @@ def minute_bars_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     df = latest_minutes(read_minute_bars(spark, data_dir), KEYS).select(
         "venue", "symbol", "seq", "ts", "open", "high", "low", "close", "volume", "ingest_ts", "source")
     return write_and_read(df, output_location(spark, "minute_bars_latest", data_dir),
-                          partition_by=["symbol"])
+                          partition_by=["symbol"], replace="all")

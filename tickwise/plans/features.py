@@ -255,7 +255,7 @@ def feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_table_written(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the feature table partitioned by symbol and returns it as stored."""
     path = output_location(spark, "feature_table", data_dir)
-    return write_and_read(feature_rows(spark, data_dir), path, partition_by=["symbol"])
+    return write_and_read(feature_rows(spark, data_dir), path, partition_by=["symbol"], replace="all")
 
 
 def complete_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickwise import SERIES_KEYS
+from tickwise.functions.columns import utc_date
 from tickwise.models.knn import approximate_neighbours, knn_predictions, neighbours
 from tickwise.models.linear import fit_from_moments, fit_linear, moments, predict, solve_normal, subtract_moments
 from tickwise.operators.cleaning import usable
 from tickwise.operators.features import MODEL_FEATURES, TARGETS
+from tickwise.operators.indicators import utc_hour
 from tickwise.operators.metrics import r2_verdict, regression_metrics
 from tickwise.operators.prepare import kfold_assign, minmax_inverse, minmax_scale, chrono_split
 from tickwise.plans.bars import hourly_bars
@@ -175,7 +177,7 @@ def direct_multi_horizon_forecast(spark: SparkSession, data_dir: str) -> DataFra
 def format_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Printable forecast labels: 'YYYY-MM-DD HH:MM: $price' with two decimals."""
     f = forecast_flat(spark, data_dir)
-    label = F.concat(F.date_format("ts", "yyyy-MM-dd HH:mm"), F.lit(": $"),
+    label = F.concat(F.concat(utc_date(F.col("ts")).cast("string"), F.lit(" "), F.lpad(utc_hour("ts").cast("string"), 2, "0"), F.lit(":00")), F.lit(": $"),
                      F.format_string("%.2f", F.col("prediction")))
     return f.select(*KEYS, "step", label.alias("label"))
 
@@ -399,14 +401,14 @@ def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Writes the flat forecasts (partitioned by symbol) and the hold-out metrics;
+    """Writes the flat forecasts (partitioned by series) and the hold-out metrics;
     returns the forecast table as stored.  A rerun replaces the partitions of
     the series it writes."""
     prep = training_rows(spark, data_dir)
     metrics = evaluate_predictions(linear_family_predictions(prep, 0.0))
-    write_table(metrics, output_location(spark, "holdout_metrics", data_dir), partition_by=["symbol"])
+    write_table(metrics, output_location(spark, "holdout_metrics", data_dir), partition_by=["venue", "symbol"])
     forecast = flat_forecast(prep)
-    return write_and_read(forecast, output_location(spark, "forecasts", data_dir), partition_by=["symbol"])
+    return write_and_read(forecast, output_location(spark, "forecasts", data_dir), partition_by=["venue", "symbol"])
 
 
 def _uniform(*cols):

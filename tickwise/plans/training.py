@@ -63,9 +63,9 @@ def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the training set and its per-series scaling bounds; returns the set as stored."""
     prep = prepared_rows(spark, data_dir)
     bounds = prep.groupBy(*KEYS).agg(F.first("lo").alias("lo"), F.first("hi").alias("hi"))
-    write_table(bounds, output_location(spark, "training_scale_bounds", data_dir), partition_by=["symbol"])
+    write_table(bounds, output_location(spark, "training_scale_bounds", data_dir), partition_by=["symbol"], replace="all")
     return write_and_read(prep.select(*TRAINING_SET_COLUMNS),
-                          output_location(spark, "training_set", data_dir), partition_by=["symbol"])
+                          output_location(spark, "training_set", data_dir), partition_by=["symbol"], replace="all")
 
 
 def minmax_scaled_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,11 +51,12 @@ def shared_dir(spark: SparkSession) -> str:
     conf = spark.conf.get(OUTPUT_CONF, None)
     if conf:
         return conf.rstrip("/")
-    ckpt = spark.sparkContext.getCheckpointDir() or spark.conf.get(CHECKPOINT_CONF, None)
+    # The configured folder itself: Spark's own checkpoint folder is new in every session.
+    ckpt = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if ckpt:
         return ckpt.rstrip("/")
     master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if not master.startswith("local") or master.startswith("local-cluster"):
         raise RuntimeError(
             "set spark.checkpoint.dir (or tickwise.output.dir) to a folder shared by all executors")
     path = tempfile.mkdtemp(prefix="tickwise-")

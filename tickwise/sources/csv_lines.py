@@ -18,7 +18,7 @@ HEADER = "timestamp,open,high,low,close,volume"
 # Spellings that mean "no value" in a field, compared case-insensitively.
 MISSING_TOKENS = ("", "nan", "null", "na")
 # An ASCII decimal number: optional sign, digits with an optional fraction, optional exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _missing(f: Column) -> Column:
@@ -28,7 +28,7 @@ def _missing(f: Column) -> Column:
 def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Adds ``kind`` ('skip', 'valid' or 'invalid'), ``reason`` and the typed
     fields ``ts``, ``open`` … ``volume`` (null where missing or invalid)."""
-    text = F.regexp_replace(F.col(line_col), "\r$", "")
+    text = F.regexp_replace(F.col(line_col), r"\r\z", "")
     df = lines.withColumn("_text", text)
     t = F.col("_text")
     blank = F.regexp_like(t, F.lit(r"^\s*$"))

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise import SERIES_KEYS
+from tickwise.functions.columns import utc_date
 from tickwise.operators.bars import bucket_start
 from tickwise.operators.cleaning import latest_minutes, usable
 from tickwise.operators.features import FEATURE_TABLE_COLUMNS, feature_table
@@ -33,7 +34,7 @@ BAR_COLUMNS_OUT = [*KEYS, "ts", "open", "high", "low", "close", "volume"]
 
 
 def _day_of_epoch(ts_col):
-    return F.to_date(F.timestamp_seconds(ts_col))
+    return utc_date(F.timestamp_seconds(ts_col))
 
 
 def bars_with_tombstones(minutes: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
@@ -49,7 +50,7 @@ def bars_with_tombstones(minutes: DataFrame, keys: Sequence[str] = SERIES_KEYS)
                  F.max_by(F.when(u, F.col("close")), order).alias("close"),
                  F.sum(F.when(u, F.col("volume"))).alias("volume"),
                  (F.count(F.when(u, 1)) > 0).alias("present"))
-            .withColumn("day", F.to_date("ts")))
+            .withColumn("day", utc_date(F.col("ts"))))
 
 
 class HourlyBarMaintainer:

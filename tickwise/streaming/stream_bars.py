@@ -6,10 +6,9 @@ for their hour instead.  Redelivered copies share ``seq`` and count once.
 
 Each micro-batch is reduced to per-hour partial aggregates (first and
 last price as (ts, seq, value) structs, high, low, volume, accepted and
-late counts) and merged into a state table partitioned by day.  The batch
-id is recorded with the state, so a micro-batch replayed after a failure
-is skipped rather than counted twice.  An hour is final once the stream
-has seen a row that arrived after its lateness allowance ran out.
+late counts) and stored under its batch id.  A micro-batch replayed after a
+failure overwrites its own partials, so nothing counts twice; the bars merge
+the partials of all batches.
 """
 
 from __future__ import annotations
@@ -20,10 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise import SERIES_KEYS
+from tickwise.functions.columns import utc_date
 from tickwise.operators.bars import bucket_start
 from tickwise.operators.cleaning import usable
 from tickwise.sources.tables import MINUTE_BARS_SCHEMA
-from tickwise.streaming.tables import read_or_empty, read_progress, replace_partitions, write_progress
 
 KEYS = list(SERIES_KEYS)
 STATE_COLUMNS = [*KEYS, "ts", "first", "last", "high", "low", "volume", "accepted", "late_rows", "day"]
@@ -45,7 +44,7 @@ def hour_partials(rows: DataFrame, lateness_hours: float, keys: Sequence[str] =
                  F.sum(F.when(ok, F.col("volume"))).alias("volume"),
                  F.count(F.when(ok, 1)).alias("accepted"),
                  F.count(F.when(~ok, 1)).alias("late_rows"))
-            .withColumn("day", F.to_date("ts")))
+            .withColumn("day", utc_date(F.col("ts"))))
 
 
 def merge_partials(a: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
@@ -67,21 +66,12 @@ class StreamingHourlyBars:
         self.root = root.rstrip("/")
         self.lateness_hours = lateness_hours
         self.state_path = f"{self.root}/state"
-        self.commit_path = f"{self.root}/commits"
         self.checkpoint = f"{self.root}/checkpoint"
-        self.staging = f"{self.root}/_staging"
 
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
-        last = read_progress(self.spark, self.commit_path).get("batch_id", -1)
-        if batch_id <= last:
-            return
-        partials = hour_partials(batch, self.lateness_hours)
-        days = partials.select("day").distinct()
-        existing = read_or_empty(self.spark, self.state_path, partials.select(*STATE_COLUMNS).schema)
-        touched = existing.join(F.broadcast(days), "day", "left_semi")
-        merged = merge_partials(touched.unionByName(partials.select(*STATE_COLUMNS)))
-        replace_partitions(merged, self.state_path, self.staging, "day")
-        write_progress(self.spark, self.commit_path, {"batch_id": int(batch_id)})
+        """Stores the batch's partial hours under its id; a replay overwrites them."""
+        (hour_partials(batch, self.lateness_hours).select(*STATE_COLUMNS)
+         .write.mode("overwrite").parquet(f"{self.state_path}/batch={batch_id}"))
 
     def run(self, source: DataFrame) -> None:
         """Consumes everything the streaming ``source`` has, then stops."""
@@ -93,7 +83,7 @@ class StreamingHourlyBars:
 
     def bars(self) -> DataFrame:
         """Hours with at least one accepted row, with their late-row counts."""
-        s = self.spark.read.parquet(self.state_path)
+        s = merge_partials(self.spark.read.parquet(self.state_path))
         return (s.filter(F.col("accepted") > 0)
                 .select(*KEYS, "ts", F.col("first.open").alias("open"), "high", "low",
                         F.col("last.close").alias("close"), "volume",
@@ -101,8 +91,10 @@ class StreamingHourlyBars:
 
 
 def minute_stream(spark: SparkSession, data_dir: str, max_files: int = 1) -> DataFrame:
-    """The minute feed of ``data_dir`` as a streaming source."""
+    """The minute feed of ``data_dir`` as a streaming source.
+
+    The braces make the path a pattern, which may name a single file as well as a folder of parts.
+    """
     return (spark.readStream.schema(MINUTE_BARS_SCHEMA)
-            .option("pathGlobFilter", "minute_bars.parquet")
             .option("maxFilesPerTrigger", max_files)
-            .parquet(data_dir))
+            .parquet(f"{data_dir.rstrip('/')}/{{minute_bars}}.parquet"))
