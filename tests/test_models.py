@@ -66,7 +66,7 @@ def test_tree_reproduces_labels_and_importances_sum_to_one(spark):
     split = ["train"] * 50 + ["test"] * 10
     df = rows_frame(spark, xs, ys, split).withColumn("tree", F.lit(0)).withColumn("rid", F.unix_micros("ts")) \
         .withColumn("w", F.when(F.col("split") == "train", 1.0).otherwise(0.0))
-    assign, splits = grow(df, [*K, "tree"], 4, row_key=K)
+    assign, splits = grow(df, [*K, "tree"], row_key=K)
     a = assign.toPandas()
     train_rids = df.filter("split = 'train'").select("rid", "label").toPandas().set_index("rid").label
     tr = a[a.w > 0].set_index("rid")
@@ -78,6 +78,45 @@ def test_tree_reproduces_labels_and_importances_sum_to_one(spark):
     assert imp.sort_values("importance").feature.iloc[-1] == 2
 
 
+def tree_frame(spark, xs, ys, weights, tree=0):
+    rows = [(tree, i, x.tolist(), float(y), float(w)) for i, (x, y, w) in enumerate(zip(xs, ys, weights))]
+    return spark.createDataFrame(rows, "tree int, rid long, features array<double>, label double, w double")
+
+
+def test_tree_depth_is_unlimited(spark):
+    # Labels that grow by powers make every best split cut off one row.
+    ys = [3.0 ** i for i in range(90)]
+    assigned, splits = grow(tree_frame(spark, np.arange(90.0)[:, None], ys, np.ones(90)), ["tree"])
+    assert splits.agg(F.max("depth")).first()[0] == 88
+    assert [r.value for r in assigned.orderBy("rid").collect()] == ys
+
+
+def test_nodes_split_on_spark_and_in_a_task_alike(spark):
+    rng = np.random.default_rng(3)
+    xs, ys = rng.random((40, 3)), rng.random(40)
+    weights = np.where(np.arange(40) % 4 == 0, 0, rng.integers(1, 4, 40))
+    rows = tree_frame(spark, xs, ys, weights)
+    in_task, levels = (grow(rows, ["tree"], min_samples_leaf=2, task_rows=n) for n in (100, 12))
+    a, b = (t[0].orderBy("rid").toPandas() for t in (in_task, levels))
+    assert len(a) == len(b) == 40 and np.allclose(a.value, b.value)
+    a, b = (t[1].orderBy("depth", "threshold").toPandas() for t in (in_task, levels))
+    assert a.feature.tolist() == b.feature.tolist() and np.allclose(a.decrease, b.decrease)
+
+
+def test_forest_trees_reproduce_their_own_sample(spark):
+    rng = np.random.default_rng(4)
+    xs, ys = rng.random((300, 5)), rng.random(300)
+    forest = tree_frame(spark, xs, ys, rng.poisson(1, 300)).unionByName(tree_frame(spark, xs, ys, rng.poisson(1, 300), 1))
+    got = grow(forest, ["tree"])[0].toPandas()
+    sample = got[got.w > 0]
+    assert len(got) == 600 and (sample.value.to_numpy() == ys[sample.rid]).all()
+
+
+def test_group_without_counted_rows_has_no_values(spark):
+    assigned, splits = grow(tree_frame(spark, np.ones((3, 2)), [1, 2, 3], np.zeros(3)), ["tree"])
+    assert [r.value for r in assigned.collect()] == [None] * 3 and splits.count() == 0
+
+
 def test_svr_dual_solution_is_optimal():
     rng = np.random.default_rng(11)
     x = rng.random((80, 3))
