@@ -7,9 +7,11 @@ fragments; the overlap of a candidate pair is counted in each fragment
 separately and summed per pair.
 
 Documents with equal sets form one class, and a shingle shared by many classes
-does not pair them all: each is compared with a few hubs first, and after that
-only classes that are not yet connected are compared with each other.  No pair
-of unconnected classes that could be alike is left out.
+does not pair them all: each is compared with one hub first, and after that
+only classes that are not yet connected are compared with each other.  Only
+where a shingle stands early enough in both sets can it be the first that alike
+sets share; other places make no pair.  No pair of unconnected classes that
+could be alike is left out.
 
 Null and blank texts have an empty set and stand alone.  Texts of one to four
 words form one shingle.  Rows without an id join their group but do not name it.
@@ -29,7 +31,6 @@ from tickwise.llm.stored import StageTables, distinct_texts, read_table, text_ke
 from tickwise.llm.wordhash import mix, shingle_sets
 
 FRAGMENTS = 4
-HUB_ROUNDS = 2
 # So many of the most common shingles are moved to the end of the global order.
 COMMON_SHINGLES = 200_000
 
@@ -97,11 +98,13 @@ def _first_fifth(documents: DataFrame, common: np.ndarray) -> DataFrame:
 
 
 def _possible() -> F.Column:
-    """Whether the sets described by ``x`` and ``y`` can be alike by size and shingles of their own."""
+    """Whether sets ``x`` and ``y`` can be alike when the shingle at ``x.at`` and ``y.at`` is the first they share.
+
+    Nothing before that place is shared, so the overlap is at most what follows.
+    Alike sets pass at their first shared shingle.
+    """
     nx, ny = F.col("x.n"), F.col("y.n")
-    missing = F.when(F.col("x.own").isNotNull() & F.col("y.own").isNotNull(),
-                     9 * F.least(nx - F.col("x.own"), ny - F.col("y.own")) >= 4 * (nx + ny)).otherwise(True)
-    return (5 * F.least(nx, ny) >= 4 * F.greatest(nx, ny)) & missing
+    return 9 * F.least(nx - F.col("x.at"), ny - F.col("y.at")) >= 4 * (nx + ny)
 
 
 def _alike(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -139,30 +142,23 @@ def similar_groups(documents: DataFrame, tables: StageTables) -> DataFrame:
     firsts = _first_fifth(documents, order).groupBy("digest").agg(
         F.first("first").alias("first"), F.first("rare").alias("rare"), F.min("text_key").alias("text_key"))
     classes = tables.cut(named.join(firsts, "digest").withColumn("node", F.monotonically_increasing_id()), "classes")
-    posts = classes.select("node", "rare", F.posexplode("first").alias("at", "shingle"))
+    posts = classes.select("node", "n", "rare", F.posexplode("first").alias("at", "shingle"))
     shared = posts.groupBy("shingle").count().where("count > 1").select("shingle")
     posts = tables.cut(posts.join(shared, "shingle", "left_semi"), "posts")
     fetched = classes.select("node", "text_key").join(posts.select("node").distinct(), "node", "left_semi")
     texts = tables.cut(distinct_texts(documents).join(fetched, "text_key").select("node", "text"), "texts")
 
-    # Where the first fifth reaches the common shingles it holds all rare ones, so rare
-    # shingles found nowhere else are missing from any partner of which that holds too.
-    met = posts.where("at < rare").groupBy("node").agg(F.count("*").alias("met"))
-    nodes = tables.cut(classes.join(met, "node", "left").select("node", "n", "rare", F.when(
-        F.col("rare") < F.size("first"), F.col("rare") - F.coalesce("met", F.lit(0))).alias("own")), "nodes")
     links = spark.createDataFrame([], "a long, b long")
     labels = spark.createDataFrame([], "node long, label long")
-    for turn in range(HUB_ROUNDS + 1):
-        placed = nodes.join(labels, "node", "left").select(
-            "node", "rare", F.coalesce("label", "node").alias("label"), F.struct("node", "n", "own").alias("set"))
-        known = posts.select("node", "shingle").join(placed, "node")
+    for turn in ("hubs", "rest"):
+        known = posts.join(labels, "node", "left").select(
+            "shingle", "node", "rare", F.coalesce("label", "node").alias("label"), F.struct("node", "n", "at").alias("set"))
         # The text that others were copied from has the fewest shingles of its own.
-        pick = F.struct("rare", F.xxhash64("node", F.lit(turn))) if turn == 0 else F.struct(F.xxhash64("node", F.lit(turn)))
         groups = known.groupBy("shingle").agg(
             F.min("label").alias("low"), F.max("label").alias("high"),
-            F.min_by(F.struct("set", "label"), pick).alias("hub")).where("low <> high")
+            F.min_by(F.struct("set", "label"), F.struct("rare", "node")).alias("hub")).where("low <> high")
         open_ = known.join(groups, "shingle")
-        if turn < HUB_ROUNDS:
+        if turn == "hubs":
             pairs = open_.where(F.col("label") != F.col("hub.label")).select(
                 F.col("set").alias("x"), F.col("hub.set").alias("y"))
         else:
@@ -173,12 +169,12 @@ def similar_groups(documents: DataFrame, tables: StageTables) -> DataFrame:
             minor = rest.where("label <> major").select("shingle", F.col("set").alias("x"), F.col("label").alias("lx"))
             others = rest.select("shingle", F.col("set").alias("y"), F.col("label").alias("ly"), "major")
             pairs = minor.join(others, "shingle").where(
-                (F.col("lx") != F.col("ly")) & ((F.col("ly") == F.col("major")) | (F.col("x.node") > F.col("y.node"))) & _possible())
-        pairs = pairs.where(_possible()).select(F.greatest("x", "y").alias("x"), F.least("x", "y").alias("y")).distinct().select(
-            F.col("x.node").alias("a"), F.col("y.node").alias("b"), F.col("x.n").alias("na"), F.col("y.n").alias("nb"))
+                (F.col("lx") != F.col("ly")) & ((F.col("ly") == F.col("major")) | (F.col("x.node") > F.col("y.node"))))
+        pairs = pairs.where(_possible()).select(F.greatest("x", "y").alias("x"), F.least("x", "y").alias("y")).select(
+            F.col("x.node").alias("a"), F.col("y.node").alias("b"), F.col("x.n").alias("na"), F.col("y.n").alias("nb")).distinct()
         links = tables.cut(links.union(_alike(pairs, texts)), f"links-{turn}")
         labels = tables.cut(connected_components(links, tables, f"components-{turn}"), f"labels-{turn}")
-    tables.drop("posts", "nodes", "texts")
+    tables.drop("posts", "texts")
     placed = classes.select("digest", "doc_id", "node").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     smallest = placed.groupBy("label").agg(F.min("doc_id").alias("component_id"))
     by_digest = placed.join(smallest, "label").select("digest", "component_id")
