@@ -31,7 +31,8 @@ CONTAINED = 0.8
 HASHES = 64
 BLOCK_ITEMS = 20_000
 SMALLEST_CLASS = 16
-FILTER_BITS = 20
+# Slots per item in the bitmap that is asked before the sorted minima; it grows with the items.
+FILTER_SLOTS = 32
 
 _MULTIPLIERS = np.random.default_rng(7).integers(1, 1 << 63, HASHES, np.uint64) * np.uint64(2) + np.uint64(1)
 LEAKS = T.ArrayType(T.StructType([T.StructField("item_id", T.LongType()), T.StructField("containment", T.DoubleType())]))
@@ -49,10 +50,13 @@ class ItemIndex:
         for size in sorted(set(room)):
             members = np.array([k for k, r in enumerate(room) if r == size])
             minima = np.array([[(self.items[k][1] * m).min() for k in members] for m in _MULTIPLIERS])
-            maybe = np.zeros((HASHES, 1 << FILTER_BITS), bool)
-            maybe[np.arange(HASHES)[:, None], minima >> np.uint64(64 - FILTER_BITS)] = True
+            bits = max(10, int(np.ceil(np.log2(FILTER_SLOTS * len(members)))))
+            shift = np.uint64(64 - bits)
+            maybe = np.zeros((HASHES, 1 << bits), bool)
+            maybe[np.arange(HASHES)[:, None], minima >> shift] = True
             order = np.argsort(minima, axis=1)
-            self.classes[size] = members[order], np.take_along_axis(minima, order, 1), np.packbits(maybe, axis=1)
+            self.classes[size] = (members[order].astype(np.int32), np.take_along_axis(minima, order, 1),
+                                  np.packbits(maybe, axis=1), shift)
 
     def candidates(self, shingles: np.ndarray, starts: np.ndarray) -> set[tuple[int, int]]:
         """``(text, item)`` pairs that agree in a minimum hash of some window.
@@ -72,12 +76,12 @@ class ItemIndex:
             layout[size] = owner, starts[owner] + inside * size
         for k, factor in enumerate(_MULTIPLIERS):
             hashed = shingles * factor
-            for size, (members, minima, maybe) in self.classes.items():
+            for size, (members, minima, maybe, shift) in self.classes.items():
                 owner, at = layout[size]
                 least = np.minimum.reduceat(hashed, at)
                 same = owner[1:] == owner[:-1]
                 least[:-1] = np.where(same, np.minimum(least[:-1], least[1:]), least[:-1])
-                slot = least >> np.uint64(64 - FILTER_BITS)
+                slot = least >> shift
                 hits = np.flatnonzero(maybe[k][slot >> np.uint64(3)] >> (np.uint64(7) - (slot & np.uint64(7))).astype(np.uint8) & 1)
                 first = np.searchsorted(minima[k], least[hits], "left")
                 last = np.searchsorted(minima[k], least[hits], "right")
