@@ -23,7 +23,16 @@ _BASE = np.uint64(0xD6E8FEB86659FD93)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _PLACES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
                     0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD], np.uint64)
-_powers: dict[str, np.ndarray] = {}
+
+
+class _TaskTables(dict):
+    """Tables that every task builds for itself; they do not travel with the functions that use them."""
+
+    def __reduce__(self):
+        return _TaskTables, ()
+
+
+_powers: dict[str, np.ndarray] = _TaskTables()
 
 
 def mix(x: np.ndarray) -> np.ndarray:
