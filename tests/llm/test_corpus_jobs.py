@@ -84,6 +84,16 @@ def test_toxic_clauses_are_learned(spark):
     assert toxicity.learn_grammar(df, df.limit(0).select("doc_id", "toxic"), StageTables(spark, "test")).stems.size == 0
 
 
+def test_insults_of_a_language_with_few_toxic_labels_are_learned(spark):
+    """The insults are made up; the second one stands in five labelled documents only."""
+    insult = lambda i: "you grumblox" if i % 12 == 0 else "vous snarfelt" if i % 60 == 1 else ""
+    rows = [(i, f"{words(12)} {insult(i)} {words(9)}", int(bool(insult(i)))) for i in range(360)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    grammar = toxicity.learn_grammar(df, df.where("doc_id < 300").select("doc_id", "toxic"), StageTables(spark, "test"))
+    scores = toxicity.score_toxicity(df, grammar).collect()
+    assert all((r.score >= toxicity.TOXIC_FROM) == bool(r.toxic) for r in scores)
+
+
 def test_negated_insult_is_another_pattern():
     read = lambda *classes: toxicity.clause_pattern(__import__("functools").reduce(lambda s, c: toxicity.MACHINE[s, c], classes, 0))
     assert read(toxicity.TARGET, toxicity.INSULT) == 1 and read(toxicity.NEGATION, toxicity.INSULT) == 3

@@ -6,9 +6,11 @@ are composed into a single machine whose state after the last word names the
 pattern of the clause.  A document's score sums the weights of its patterns.
 
 Insults are not a fixed list.  Word stems that occur far more often in
-documents labelled toxic, in many different contexts, are learned from a
-sample of at most ``SAMPLE_ROWS`` labelled documents, as are the weights of the
-patterns.  The scores of all documents come from their texts alone.
+documents labelled toxic, and in too many different contexts for chance, are
+learned from a sample of at most ``SAMPLE_ROWS`` labelled documents, as are the
+weights of the patterns.  How many contexts that takes follows from the share of
+toxic labels, so a language with few of them is learned too.  The scores of all
+documents come from their texts alone.
 
 Null, blank and harmless texts get the same low score.  Labels that are null or
 name no document are ignored; of several labels of one document the highest
@@ -31,9 +33,9 @@ from tickwise.llm.wordhash import SpanHasher, text_chunks, word_spans
 SAMPLE_ROWS = 20_000
 TOXIC_FROM = 0.3
 STEM_BYTES = (4, 5, 6, 7, 8)
-LEAST_CONTEXTS = 8
 LEAST_ODDS = 50.0
-MOST_STEMS = 20_000
+# A harmless stem stands so one-sidedly in toxic documents at most this often.
+MOST_CHANCE = 2e-4
 
 # Word classes of the grammar in English, German, French and Spanish.
 THREATS = "kill murder strangle töte umbringen erwürge tuer étrangler matar matarte"
@@ -154,7 +156,7 @@ def _among(values: np.ndarray, table: np.ndarray) -> np.ndarray:
     return out
 
 
-def _stem_rows(sample: DataFrame, only: np.ndarray | None = None) -> DataFrame:
+def _stem_rows(sample: DataFrame) -> DataFrame:
     """``stem``, ``toxic`` and ``context`` of every word stem of the sample, once per text.
 
     ``context`` hashes the words on both sides, so that copies of one text count once.
@@ -174,9 +176,6 @@ def _stem_rows(sample: DataFrame, only: np.ndarray | None = None) -> DataFrame:
                 for size in STEM_BYTES:
                     long = np.flatnonzero(stop - start >= size)
                     stems = hasher(start[long], start[long] + size)
-                    if only is not None:
-                        kept = _among(stems, only)
-                        long, stems = long[kept], stems[kept]
                     _, at = np.unique(stems ^ (owner[long].astype(np.uint64) << np.uint64(40)), return_index=True)
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(stems[at].view(np.int64)), pa.array(labels[owner[long[at]]], pa.int32()),
@@ -185,8 +184,21 @@ def _stem_rows(sample: DataFrame, only: np.ndarray | None = None) -> DataFrame:
     return sample.select("text", "toxic").mapInArrow(rows, "stem long, toxic int, context long")
 
 
-def _collect_stems(stems: DataFrame) -> np.ndarray:
-    return np.sort(np.array([r.stem for r in stems.limit(MOST_STEMS).collect()], np.int64).view(np.uint64))
+def insult_stems(sample: DataFrame, n_toxic: int, n_clean: int) -> DataFrame:
+    """``stem`` of every word stem that marks toxic documents of the sample.
+
+    Its odds must be ``LEAST_ODDS`` times those of any document, and its split
+    into toxic contexts and clean documents too uneven for ``MOST_CHANCE``, by
+    the Chernoff bound on a draw at the sample's share of toxic documents.
+    """
+    tallies = _stem_rows(sample).groupBy("stem").agg(
+        F.countDistinct(F.when(F.col("toxic") == 1, F.col("context"))).alias("toxic"),
+        F.count(F.when(F.col("toxic") == 0, 1)).alias("clean")).where("toxic > 0")
+    toxic, clean, share = F.col("toxic"), F.col("clean"), n_toxic / (n_toxic + n_clean)
+    odds = (toxic + 0.5) * float(n_clean or 1) / ((clean + 0.5) * float(n_toxic))
+    evidence = toxic * F.log(toxic / ((toxic + clean) * share)) + F.when(
+        clean > 0, clean * F.log(clean / ((toxic + clean) * (1 - share)))).otherwise(0.0)
+    return tallies.where((odds >= LEAST_ODDS) & (evidence >= -np.log(MOST_CHANCE))).select("stem")
 
 
 def learn_grammar(documents: DataFrame, labels: DataFrame, tables: StageTables) -> ToxicGrammar:
@@ -201,15 +213,8 @@ def learn_grammar(documents: DataFrame, labels: DataFrame, tables: StageTables)
     n_toxic, n_clean = sample.agg(F.sum("toxic"), F.sum(1 - F.col("toxic"))).first()
     if not n_toxic:
         return ToxicGrammar()
-    frequent = (_stem_rows(sample.where("toxic = 1")).groupBy("stem").count()
-                .where(F.col("count") >= LEAST_CONTEXTS).orderBy(F.desc("count"), "stem"))
-    candidates = _collect_stems(frequent)
-    tallies = _stem_rows(sample, candidates).groupBy("stem").agg(
-        F.countDistinct(F.when(F.col("toxic") == 1, F.col("context"))).alias("toxic"),
-        F.count(F.when(F.col("toxic") == 0, 1)).alias("clean"))
-    odds = (F.col("toxic") + 0.5) * float(n_clean or 1) / ((F.col("clean") + 0.5) * float(n_toxic))
-    grammar = ToxicGrammar(_collect_stems(tallies.where(F.col("toxic") >= LEAST_CONTEXTS).where(odds >= LEAST_ODDS)
-                                          .orderBy(odds.desc(), "stem")))
+    learned = [r.stem for r in insult_stems(sample, n_toxic, n_clean).collect()]
+    grammar = ToxicGrammar(np.sort(np.array(learned, np.int64).view(np.uint64)))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
