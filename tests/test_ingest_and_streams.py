@@ -6,6 +6,8 @@ import os
 import tempfile
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.conftest import duck
@@ -14,6 +16,7 @@ from tickwise.plans import streams
 from tickwise.sources import read_minute_bars
 from tickwise.sources.csv_lines import classify_lines, parse_price_lines
 from tickwise.streaming.incremental import HourlyBarMaintainer, run_batches
+from tickwise.streaming.stream_bars import StreamingHourlyBars, minute_stream
 
 
 def test_csv_lines_are_classified(spark):
@@ -65,6 +68,22 @@ def test_stream_matches_sql_statement(spark, sf_small):
     assert len(again) == len(got)
 
 
+def test_stream_keeps_all_parts_in_any_order(spark, sf_small, tmp_path):
+    """Parts are read one by one, the newest rows first; some rows come again in a later part."""
+    feed = pq.read_table(f"{sf_small}/minute_bars.parquet").sort_by("ingest_ts")
+    third = feed.num_rows // 3
+    parts = [feed.slice(2 * third), feed.slice(0, third), pa.concat_tables([feed.slice(third, third), feed.slice(0, 50)])]
+    (tmp_path / "minute_bars.parquet").mkdir()
+    for i, part in enumerate(parts):
+        path = tmp_path / "minute_bars.parquet" / f"part-{i}.parquet"
+        pq.write_table(part, path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    job = StreamingHourlyBars(spark, f"file://{tmp_path}/bars", streams.LATENESS_HOURS)
+    job.run(minute_stream(spark, f"file://{tmp_path}"))
+    want = duck(sf_small).execute(streams.STREAM_HOURLY_BARS_SQL).df()
+    assert_same_rows(job.bars().toPandas(), want, ["venue", "symbol", "ts"], rel=1e-9)
+
+
 def test_incremental_features_equal_full_recompute(spark, sf_small):
     from tickwise.operators.features import feature_table
 

@@ -2,7 +2,9 @@
 
 A usable row is accepted when it arrives (``ingest_ts``) no later than
 its hour's end plus the allowed lateness; later rows are counted as late
-for their hour instead.  Redelivered copies share ``seq`` and count once.
+for their hour instead.  Redelivered copies share ``seq`` and count once,
+however far apart they are read; no row is dropped for the order in which the
+parts of the feed are read.
 
 Each micro-batch is reduced to per-hour partial aggregates (first and
 last price as (ts, seq, value) structs, high, low, volume, accepted and
@@ -25,6 +27,8 @@ from tickwise.operators.cleaning import usable
 from tickwise.sources.tables import MINUTE_BARS_SCHEMA
 
 KEYS = list(SERIES_KEYS)
+# Keeps the numbers of all rows seen on disk instead of in the executors' memory.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_COLUMNS = [*KEYS, "ts", "first", "last", "high", "low", "volume", "accepted", "late_rows", "day"]
 
 
@@ -65,8 +69,8 @@ class StreamingHourlyBars:
         self.spark = spark
         self.root = root.rstrip("/")
         self.lateness_hours = lateness_hours
-        self.state_path = f"{self.root}/state"
-        self.checkpoint = f"{self.root}/checkpoint"
+        self.state_path = f"{self.root}/hours"
+        self.checkpoint = f"{self.root}/progress"
 
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Stores the batch's partial hours under its id; a replay overwrites them."""
@@ -75,10 +79,15 @@ class StreamingHourlyBars:
 
     def run(self, source: DataFrame) -> None:
         """Consumes everything the streaming ``source`` has, then stops."""
-        deduped = source.withWatermark("ingest_ts", "1 hour").dropDuplicatesWithinWatermark(["seq"])
-        query = (deduped.writeStream.foreachBatch(self.merge_batch)
-                 .option("checkpointLocation", self.checkpoint)
-                 .trigger(availableNow=True).start())
+        name = "spark.sql.streaming.stateStore.providerClass"
+        before = self.spark.conf.get(name)
+        self.spark.conf.set(name, STATE_STORE)
+        try:
+            query = (source.dropDuplicates(["seq"]).writeStream.foreachBatch(self.merge_batch)
+                     .option("checkpointLocation", self.checkpoint)
+                     .trigger(availableNow=True).start())
+        finally:
+            self.spark.conf.set(name, before)
         query.awaitTermination()
 
     def bars(self) -> DataFrame:
