@@ -177,6 +177,19 @@ def test_model_beats_single_word_counts(spark, docs):
     assert len(scored) == docs.count() and scored["score"].sum() > scored["base_score"].sum() and np.isfinite(scored["score"]).all()
 
 
+def test_every_frequent_word_and_whole_texts_are_learned(spark, monkeypatch):
+    """One long text of 2,500 words that occur eight times each, and seven short ones."""
+    passes, next_model = [], hidden_markov._next_model
+    monkeypatch.setattr(hidden_markov, "PASSES", 1)
+    monkeypatch.setattr(hidden_markov, "_next_model", lambda counted, states: passes.append(counted.collect()) or next_model(counted, states))
+    texts = [" ".join(f"w{i}" for i in range(2500)) + " " for _ in range(8)]
+    df = spark.createDataFrame([(0, True, "".join(texts)), *((i, True, "rare") for i in range(1, 8))], "doc_id long, train boolean, text string")
+    assert hidden_markov.score_texts(df, StageTables(spark, "test")).count() == 8
+    words_seen = [sum(r[2:]) for r in passes[0] if r.own]
+    assert len(words_seen) == 2501 and np.allclose(words_seen, 8)  # with the end token
+    assert np.isclose(sum(sum(r[2:]) for r in passes[0] if not r.own and r.key == 0), 8)  # one start for each text
+
+
 def test_lists_apply_as_of_the_fetch_date(spark):
     day = lambda d: datetime.date(2024, 1, d)
     changes = spark.createDataFrame([("spam", "b.org", "add", day(3)), ("spam", "b.org", "remove", day(5)), ("spam", "b.org", "add", day(5)),
