@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from tickwise.models.knn import knn_predictions, neighbours
 from tickwise.models.svr import gram, objective, smo
 from tickwise.models.trees import grow, importances
-from tickwise.plans import models, svr as svr_jobs
+from tickwise.plans import models, svr as svr_jobs, tuning
+from tickwise.plans.models import training_rows
 
 K = ["venue", "symbol"]
 T0 = datetime(2024, 1, 1)
@@ -168,3 +169,18 @@ def test_forecasts(spark, sf_small):
 
 def test_data_dir_is_named_by_environment():
     assert os.environ["TEST_DATA_DIR"]
+
+
+def test_tree_forest_and_svr_winners_are_tuned(spark, sf_small, monkeypatch):
+    """Each family wins one series; the small grids hold only stumps, so that tuning shows."""
+    monkeypatch.setattr(tuning, "TREE_GRID", [{"max_depth": 1}])
+    monkeypatch.setattr(tuning, "FOREST_GRID", [{"n_estimators": 3, "max_depth": 1}])
+    monkeypatch.setattr(tuning, "SVR_GRID", [(0.1, "scale", "linear"), (1.0, "scale", "linear")])
+    prep = training_rows(spark, sf_small)
+    series = sorted(tuple(r) for r in prep.select("venue", "symbol").distinct().collect())[:3]
+    models = ("decision_tree", "random_forest", "svr")
+    win = spark.createDataFrame([(*s, m, 1.0) for s, m in zip(series, models)], "venue string, symbol string, model string, rmse double")
+    got = tuning.tuned_winner_predictions(prep, win).toPandas()
+    assert set(zip(got.venue, got.symbol, got.model)) == {(*s, m) for s, m in zip(series, models)}
+    values = got.groupby("model")["prediction"].nunique()
+    assert values["decision_tree"] <= 2 and values["random_forest"] <= 8
