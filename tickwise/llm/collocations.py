@@ -206,6 +206,12 @@ def compact_paths(nodes: DataFrame, edges: DataFrame, tables: StageTables) -> tu
     return paths, between
 
 
+def cut_score(whole: str, left: str, right: str) -> str:
+    """Millionths of ``whole² / (left · right)``, rounded down; exact for counts of up to 15 digits."""
+    a, l, r = (f"cast({x} as decimal(15,0))" for x in (whole, left, right))
+    return f"(cast(1000000 as decimal(7,0)) * ({a} * {a})) div ({l} * {r})"
+
+
 def score_phrases(documents: DataFrame, tables: StageTables, least: int = LEAST_COUNT) -> DataFrame:
     """``lang``, ``phrase``, ``a``, ``l``, ``r`` and ``score`` of every phrase that is not left to a longer one."""
     words = tables.cut(word_flows(documents), "words")
@@ -230,13 +236,9 @@ def score_phrases(documents: DataFrame, tables: StageTables, least: int = LEAST_
     for k in (1, 2, 3):
         phrases = phrases.join(spelled.select(F.col("word_id").alias(f"w{k}"), F.col("word").alias(f"t{k}"), F.col("n").alias(f"f{k}"),
                                               *(["lang"] if k == 1 else [])), f"w{k}", "left" if k == 3 else "inner")
-    # Counts of 15 digits leave room for their products in 38.
-    cuts = phrases.selectExpr(
-        "lang", "concat_ws(' ', t1, t2, t3) as phrase", "a", "cast(1000000 as decimal(7,0)) * (cast(a as decimal(15,0)) * cast(a as decimal(15,0))) as top",
-        "f1 as l1", "coalesce(f23, f2) as r1", "f12 as l2", "f3 as r2").selectExpr(
-        "lang", "phrase", "a", "l1", "r1", "l2", "r2", "top div (cast(l1 as decimal(15,0)) * cast(r1 as decimal(15,0))) as s1",
-        "top div (cast(l2 as decimal(15,0)) * cast(r2 as decimal(15,0))) as s2")
-    return cuts.selectExpr("lang", "phrase", "a", "if(s2 < s1, l2, l1) as l", "if(s2 < s1, r2, r1) as r", "least(s1, s2) as score")
+    cuts = phrases.selectExpr("lang", "concat_ws(' ', t1, t2, t3) as phrase", "a", "f1 as l1", "coalesce(f23, f2) as r1", "f12 as l2", "f3 as r2")
+    rated = cuts.selectExpr("*", f"{cut_score('a', 'l1', 'r1')} as s1", f"{cut_score('a', 'l2', 'r2')} as s2")
+    return rated.selectExpr("lang", "phrase", "a", "if(s2 < s1, l2, l1) as l", "if(s2 < s1, r2, r1) as r", "least(s1, s2) as score")
 
 
 def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
