@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tickwise.operators.bars import resample_ohlcv
 from tickwise.operators.indicators import calendar_parts
+from tickwise.plans import models
 from tickwise.sources.csv_lines import classify_lines
 from tickwise.sources.sinks import write_and_read
 from tickwise.sources.tables import MINUTE_BARS_SCHEMA
@@ -32,6 +33,26 @@ def test_hourly_bars_order_ties_and_fractions_without_sorting(spark):
     assert "HashAggregate" in plan and "SortAggregate" not in plan
 
 
+def test_hourly_bars_hold_any_stamp(spark):
+    """Made-up stamps in milliseconds, before 1970, very small and infinite; only the last kind has no hour."""
+    stamps = [1.7e12, 1.7e12 + 1, -1.5, -2.0, 1e-9, 0.0, float("inf"), float("-inf"), 1e300]
+    rows = [(i, "V", "S", ts, float(i)) for i, ts in enumerate(stamps)]
+    df = spark.createDataFrame(rows, "seq long, venue string, symbol string, ts double, open double")
+    df = df.withColumns({c: F.col("open") for c in ("high", "low", "close", "volume")})
+    bars = resample_ohlcv(df).orderBy("ts").select(F.unix_seconds("ts").alias("s"), "open", "close").collect()
+    assert [tuple(b) for b in bars] == [(-3600, 3.0, 2.0), (0, 5.0, 4.0), (1_700_000_000_000 // 3600 * 3600, 0.0, 1.0)]
+
+
+def test_results_hold_only_series_of_this_run(spark, sf_small, tmp_path):
+    feed = spark.read.parquet(f"{sf_small}/minute_bars.parquet")
+    path = f"file://{tmp_path}"
+    feed.write.parquet(f"{path}/minute_bars.parquet")
+    before = models.write_results(spark, path).select("venue", "symbol").distinct().collect()
+    feed.filter((F.col("venue") == before[0].venue) & (F.col("symbol") == before[0].symbol)).write.mode("overwrite").parquet(
+        f"{path}/minute_bars.parquet")
+    assert models.write_results(spark, path).select("venue", "symbol").distinct().collect() == before[:1] != before
+
+
 def test_line_ends_are_exact(spark):
     # Deliberately odd line ends, made up for this test.
     lines = ["1,2,3,4,5,6\r", "1,2,3,4,5,6\r\r", "1,2,3,4,5,6\u0085"]

@@ -402,13 +402,13 @@ def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the flat forecasts (partitioned by series) and the hold-out metrics;
-    returns the forecast table as stored.  A rerun replaces the partitions of
-    the series it writes."""
+    returns the forecast table as stored.  A rerun replaces both tables, so series
+    that have left the feed leave them too."""
     prep = training_rows(spark, data_dir)
     metrics = evaluate_predictions(linear_family_predictions(prep, 0.0))
-    write_table(metrics, output_location(spark, "holdout_metrics", data_dir), partition_by=["venue", "symbol"])
+    write_table(metrics, output_location(spark, "holdout_metrics", data_dir), partition_by=["venue", "symbol"], replace="all")
     forecast = flat_forecast(prep)
-    return write_and_read(forecast, output_location(spark, "forecasts", data_dir), partition_by=["venue", "symbol"])
+    return write_and_read(forecast, output_location(spark, "forecasts", data_dir), partition_by=["venue", "symbol"], replace="all")
 
 
 def _uniform(*cols):

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tickwise import SERIES_KEYS
 from tickwise.functions.columns import utc_date
-from tickwise.operators.bars import bucket_start
+from tickwise.operators.bars import bucket_start, has_timestamp
 from tickwise.operators.cleaning import latest_minutes, usable
 from tickwise.operators.features import FEATURE_TABLE_COLUMNS, feature_table
 from tickwise.streaming.tables import read_or_empty, read_progress, replace_partitions, write_progress
@@ -87,7 +87,7 @@ class HourlyBarMaintainer:
         """Applies one batch (rows with ingest_ts up to ``upto`` epoch
         microseconds) and records progress."""
         spark = self.spark
-        rows = batch.filter(F.col("ts").isNotNull()).select(*MINUTE_COLUMNS)
+        rows = batch.filter(has_timestamp(F.col("ts")) | F.isnan("ts")).select(*MINUTE_COLUMNS)
         new = latest_minutes(rows, KEYS).withColumn("day", _day_of_epoch(F.col("ts")))
         days = new.select("day").distinct()
         state_schema = new.schema

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tickwise import SERIES_KEYS
 from tickwise.functions.columns import utc_date
-from tickwise.operators.bars import bucket_start
+from tickwise.operators.bars import bucket_start, has_timestamp
 from tickwise.operators.cleaning import usable
 from tickwise.sources.tables import MINUTE_BARS_SCHEMA
 
@@ -38,7 +38,7 @@ def hour_partials(rows: DataFrame, lateness_hours: float, keys: Sequence[str] =
     keys = list(keys)
     hour = bucket_start(F.col("ts"))
     deadline = hour + F.make_dt_interval(secs=F.lit(3600.0 + lateness_hours * 3600.0))
-    r = rows.filter(usable()).withColumns({"_hour": hour, "_ok": F.col("ingest_ts") <= deadline})
+    r = rows.filter(usable() & has_timestamp(F.col("ts"))).withColumns({"_hour": hour, "_ok": F.col("ingest_ts") <= deadline})
     ok = F.col("_ok")
     return (r.groupBy(*keys, F.col("_hour").alias("ts"))
             .agg(F.min(F.when(ok, F.struct("ts", "seq", "open"))).alias("first"),
