@@ -16,6 +16,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tickwise.llm import (decontamination, hidden_markov, ngram_join, quality_rules, source_mixing, suffix_array,
                           suffix_dedup, token_counts, toxicity, url_lists, warc_revisits)
@@ -62,7 +63,7 @@ def test_archives_store_a_payload_once(spark):
     rows = [(1, "http://a/1", big), (2, None, big), (2, None, big), (3, "http://a/3", None), (4, "x\ny", "s"), (5, "u", "s"), (None, "n", big)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     tables = StageTables(spark, "test")
-    warc_revisits.write_archives(warc_revisits.with_record_types(pages), tables.path("a"), archive_bytes=2000)
+    warc_revisits.write_archives(warc_revisits.with_record_types(pages, archive_bytes=2000), tables.path("a"))
     records = warc_revisits.resolve_revisits(warc_revisits.read_archives(spark, tables.path("a"))).collect()
     assert len(records) == len(rows)
     sha = lambda t: hashlib.sha1((t or "").encode()).hexdigest()
@@ -153,6 +154,7 @@ def test_token_cache_encodes_each_text_once(spark, docs):
     assert sorted(first.n_tokens) == sorted(again.n_tokens)
     tokenizer, count = Tokenizer.from_file(path), token_counts.load_counter(path)
     odd = [*(t or "" for t in TEXTS), "a <|endoftext|> b", "\u0085 x　", "👩‍👩 １２"]
+    odd += [" " * 1_000_000 + "x", "\n" * 1_000_000]
     assert count(odd) == [len(tokenizer.encode(t, add_special_tokens=False).ids) for t in odd]
 
 
@@ -199,8 +201,15 @@ def test_lists_apply_as_of_the_fetch_date(spark):
     captures = spark.createDataFrame([(1, "http://a.b.org/x", at(2)), (2, "http://a.b.org", at(3)), (3, "https://u@A.B.org:80/", at(4)),
                                       (4, "http://ab.org", at(4)), (5, None, at(4)), (6, "http://a.b.org", None), (7, "http://a.b.org", at(5))],
                                      "page_id long, url string, fetched_at timestamp")
-    got = {r.page_id: r.listed_by for r in url_lists.filter_captures(captures, changes).collect()}
-    assert got == {1: [], 2: ["spam"], 3: ["ads", "spam"], 4: [], 5: [], 6: [], 7: ["ads"]}
+    expected = {1: [], 2: ["spam"], 3: ["ads", "spam"], 4: [], 5: [], 6: [], 7: ["ads"]}
+    judged = url_lists.filter_captures(captures.withColumn("listed_by", F.lit("x")), changes)
+    for zone in ("UTC", "America/New_York", "Asia/Tokyo"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            got = {r.page_id: r.listed_by for r in judged.collect()}
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+        assert got == expected
 
 
 def test_no_words_at_all(spark):

@@ -15,6 +15,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import re
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -28,6 +29,8 @@ from tickwise.llm.stored import StageTables, read_table
 TOKENIZER = "byte_bpe_50k.json"
 TOKEN_LIMIT = 512
 CACHE_COLUMNS = "text_digest binary, n_tokens long"
+# White space this long overflows the stack of the faster library's pattern matcher, sooner or later.
+LONG_GAP = re.compile(r"\s{10000}")
 # How byte-level tokenizers cut a text before merging bytes.
 BYTE_LEVEL_SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
@@ -43,14 +46,26 @@ def load_counter(path: str) -> Callable[[list[str]], list[int]]:
     """Token counts of a list of texts under the tokenizer file at ``path``.
 
     A byte-level BPE file whose ids follow its merges is run by ``tiktoken``,
-    which gives the same tokens several times faster; other files are run by
-    their own library.
+    which gives the same tokens several times faster; other files, and texts with
+    very long white space, are run by the file's own library.  Truncation and
+    padding that a file asks for are switched off.
     """
     if path.endswith(".model"):
         import sentencepiece
 
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         return lambda texts: [len(x) for x in model.encode(texts, num_threads=1)]
+
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+
+    def count(texts: list[str]) -> list[int]:
+        return [len(x.ids) for x in tokenizer.encode_batch(texts, add_special_tokens=False)]
+
     with open(path, encoding="utf-8") as file:
         spec = json.load(file)
     vocabulary, letters = spec["model"].get("vocab", {}), _byte_letters()
@@ -64,12 +79,8 @@ def load_counter(path: str) -> Callable[[list[str]], list[int]]:
 
         ranks = {bytes(letters[c] for c in token): i for token, i in vocabulary.items() if token not in special}
         encoding = tiktoken.Encoding("file", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens=special)
-        return lambda texts: [len(encoding.encode(x, allowed_special="all")) for x in texts]
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_file(path)
-    return lambda texts: [len(x.ids) for x in tokenizer.encode_batch(texts, add_special_tokens=False)]
+        return lambda texts: [count([x])[0] if LONG_GAP.search(x) else len(encoding.encode(x, allowed_special="all")) for x in texts]
+    return count
 
 
 def _encode(texts: DataFrame, file_name: str) -> DataFrame:

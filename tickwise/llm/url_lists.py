@@ -9,7 +9,8 @@ An entry holds from its date until the day before the host's next change on
 that list; of several changes on one date a removal wins.  Rows with a null in
 any column of a list change are void.  Captures whose address has no host, or
 whose fetch time is null, match nothing and are kept.  Repeated captures are
-judged alike; further columns are carried through.
+judged alike.  Dates are in UTC, whatever the session's time zone.  Further
+columns are carried through, except that ``listed_by`` and ``kept`` are replaced.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickwise.functions.columns import utc_date
+
 HOST = r"^\s*[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:\s]+)"
 LONGEST_HOST = 253
 
@@ -41,7 +44,7 @@ def validity_intervals(changes: DataFrame) -> DataFrame:
 
 def filter_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
     """``captures`` with ``listed_by``, the sorted lists active at ``fetched_at``, and ``kept``."""
-    placed = captures.withColumns({"_host": url_host(F.col("url")), "_day": F.to_date("fetched_at")})
+    placed = captures.drop("listed_by", "kept").withColumns({"_host": url_host(F.col("url")), "_day": utc_date(F.col("fetched_at"))})
     labels = F.split("_host", r"\.")
     domains = F.transform(F.sequence(F.lit(1), F.size(labels)),
                           lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))

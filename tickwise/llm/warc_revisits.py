@@ -42,18 +42,22 @@ def find_revisits(captures: DataFrame, least_bytes: int = LEAST_BYTES) -> DataFr
             .groupBy("page_id", "payload_digest").agg(F.max("refers_to").alias("refers_to")))
 
 
-def with_record_types(pages: DataFrame, least_bytes: int = LEAST_BYTES) -> DataFrame:
+def with_record_types(pages: DataFrame, least_bytes: int = LEAST_BYTES, archive_bytes: int = ARCHIVE_BYTES) -> DataFrame:
     """Each page with its record type; revisits carry no payload.
 
-    The payloads are joined by page id, not by digest, so a group of copies
-    spreads over all tasks.
+    The payloads are joined by page id, not by digest alone, so a group of copies
+    spreads over all tasks.  They are shuffled once, into partitions of about
+    ``archive_bytes`` that can be written as they are.
     """
+    total = pages.agg(F.sum(F.octet_length("html") + 500)).first()[0] or 0
+    parts = total // archive_bytes + 1
     payload = F.encode(F.coalesce(F.col("html"), F.lit("")), "UTF-8")
     captures = pages.select("page_id", "url", payload.alias("payload")).select(
         "page_id", "url", "payload", F.sha1("payload").alias("payload_digest"),
         F.octet_length("payload").cast("long").alias("payload_bytes"))
     revisits = find_revisits(captures.drop("payload"), least_bytes)
-    return captures.join(revisits, ["page_id", "payload_digest"], "left").select(
+    dealt = lambda df: df.repartition(parts, "page_id", "payload_digest")
+    return dealt(captures).join(dealt(revisits), ["page_id", "payload_digest"], "left").select(
         "page_id", "url", F.when(F.col("refers_to").isNull(), "response").otherwise("revisit").alias("record_type"),
         "payload_digest", "payload_bytes", "refers_to",
         F.when(F.col("refers_to").isNull(), F.col("payload")).alias("payload"))
@@ -80,11 +84,9 @@ def _record_text() -> F.Column:
     return F.concat(head, F.lit("\r\n"), F.coalesce(F.col("payload").cast("string"), F.lit("")), F.lit("\r\n"))
 
 
-def write_archives(records: DataFrame, path: str, archive_bytes: int = ARCHIVE_BYTES) -> None:
-    """Writes records as uncompressed WARC part files of about ``archive_bytes``."""
-    total = records.agg(F.sum(F.octet_length("payload") + 500)).first()[0] or 0
-    (records.repartition(total // archive_bytes + 1, "payload_digest", "page_id")
-     .select(_record_text().alias("value")).write.option("lineSep", "\r\n").text(path))
+def write_archives(records: DataFrame, path: str) -> None:
+    """Writes each partition of records as one uncompressed WARC file."""
+    records.select(_record_text().alias("value")).write.option("lineSep", "\r\n").text(path)
 
 
 def parse_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -141,8 +143,6 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archives every page of the corpus and reports the records read back."""
     tables = StageTables(spark, "warc")
-    records = tables.cut(with_record_types(read_table(spark, data_dir, "pages")), "records")
-    write_archives(records, tables.path("archives"))
-    tables.drop("records")
+    write_archives(with_record_types(read_table(spark, data_dir, "pages")), tables.path("archives"))
     return resolve_revisits(read_archives(spark, tables.path("archives"), with_payload=False)).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
