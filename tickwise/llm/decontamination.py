@@ -20,7 +20,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -148,6 +148,23 @@ def flag_leaks(documents: DataFrame, benchmark: DataFrame, keep: Sequence[str] |
     return flagged.select(*kept, "leaks")
 
 
+def without_leaks(documents: DataFrame, benchmark: DataFrame, contained: float = CONTAINED) -> DataFrame:
+    """The documents that contain no benchmark item, with the columns they came with."""
+
+    def free_of(block: list[tuple]) -> Column:
+        index = documents.sparkSession.sparkContext.broadcast(ItemIndex(block))
+
+        @F.arrow_udf("boolean")
+        def clean(texts: pa.Array) -> pa.Array:
+            return pa.array([not found for found in index.value.leaks(texts, contained)], pa.bool_())
+
+        return clean("text")
+
+    for block in _item_blocks(benchmark):
+        documents = documents.where(free_of(block))
+    return documents
+
+
 def leaked_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row for every benchmark item found in a document of the corpus."""
     flagged = flag_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), ["doc_id"])

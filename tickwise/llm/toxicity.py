@@ -24,7 +24,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.llm.stored import StageTables, read_table
@@ -256,6 +256,17 @@ def score_toxicity(documents: DataFrame, grammar: ToxicGrammar, keep: Sequence[s
     return source.mapInArrow(rows, schema)
 
 
+def toxicity_of(text: str, grammar: ToxicGrammar, spark: SparkSession) -> Column:
+    """The score of a text column as an expression, for filters that leave all columns as they are."""
+    shared = spark.sparkContext.broadcast(grammar)
+
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(shared.value.scores(shared.value.patterns(texts)))
+
+    return score(text)
+
+
 def held_out() -> F.Column:
     """Documents whose labels are never learned from: a quarter, by checksum of the id."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
