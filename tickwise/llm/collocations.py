@@ -39,8 +39,6 @@ from tickwise.llm.wordhash import SpanHasher, mix, text_chunks, word_spans
 LEAST_COUNT = 10
 INSIDE_PERCENT = 50
 TOP_PHRASES = 2000
-# Texts are read in runs of about this size; edges are summed within a run before they are shuffled.
-RUN_BYTES = 8 << 20
 # Edges counted together in one task, about.
 BUCKET_EDGES = 1_000_000
 # Words whose edges are sorted at once: their local numbers take 21 bits each.
@@ -61,7 +59,7 @@ def _with_language(documents: DataFrame) -> DataFrame:
 def _runs(batch: pa.RecordBatch) -> Iterator[tuple]:
     """Per run of texts: its bytes, word starts and ends, word hashes, the word's text and piece number."""
     salts = batch.column(2).to_numpy().view(np.uint64)
-    for first, data, bounds in text_chunks(batch.column(0), RUN_BYTES):
+    for first, data, bounds in text_chunks(batch.column(0)):
         if not len(data):
             continue
         start, stop = word_spans(data, bounds, _GAPS)
@@ -122,7 +120,7 @@ def _packed_edges(documents: DataFrame, buckets: int) -> DataFrame:
                 order = np.argsort(bucket, kind="stable")
                 ids, at = np.unique(bucket[order], return_index=True)
                 cuts = np.append(at, len(order)).tolist()
-                packed = [[x[order][i:j].tobytes() for i, j in zip(cuts, cuts[1:])] for x in (a, b, c, n.astype(np.uint32))]
+                packed = [[x[i:j].tobytes() for i, j in zip(cuts, cuts[1:])] for x in (y[order] for y in (a, b, c, n.astype(np.uint32)))]
                 yield pa.RecordBatch.from_arrays([pa.array(ids), *(pa.array(x, pa.binary()) for x in packed)],
                                                  ["bucket", "a", "b", "c", "n"])
 
