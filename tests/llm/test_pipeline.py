@@ -5,6 +5,8 @@ from __future__ import annotations
 import corpus_pipeline
 from pyspark.sql import functions as F
 
+from tickwise.llm import toxicity
+
 CLASHES = ("score", "leaks", "kept_text", "pick", "n")
 
 
@@ -21,11 +23,20 @@ def test_stages_keep_columns_and_clean_documents(spark, sf_medium):
         assert docs.where(" or ".join(f"{c} <> concat('{c} of ', doc_id)" for c in CLASHES)).isEmpty()
         counts.append(docs.count())
     assert counts == sorted(counts, reverse=True) and counts[-1] > counts[0] // 2
-    toxic = spark.read.parquet(f"{sf_medium}/labels.parquet").where("toxic = 1").select("doc_id")
-    assert docs.join(toxic, "doc_id").count() <= toxic.count() // 4
 
 
-def test_empty_corpus(spark, sf_medium):
+def test_toxicity_stage_follows_the_scores(spark, sf_medium):
+    docs, labels = (spark.read.parquet(f"{sf_medium}/{name}.parquet") for name in ("documents", "labels"))
+    grammar = toxicity.learn_grammar(docs, labels.where(~toxicity.held_out()), corpus_pipeline.StageTables(spark, "test-toxicity"))
+    clean = toxicity.score_toxicity(docs, grammar).where(F.col("score") < toxicity.TOXIC_FROM)
+    ids = lambda df: sorted(r.doc_id for r in df.select("doc_id").collect())
+    kept = ids(corpus_pipeline.drop_toxic(spark, docs, sf_medium))
+    assert kept == ids(clean)
+    dropped = labels.where(~F.col("doc_id").isin(kept)).agg(F.sum("toxic"), F.sum(1 - F.col("toxic"))).first()
+    assert dropped[0] > 10 * dropped[1]
+
+
+def test_empty_corpus(spark, sf_small):
     docs = spark.read.parquet(f"{sf_small}/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, sf_small)
