@@ -14,6 +14,7 @@ gives archives without records.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 from collections.abc import Iterator
 
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from tickwise.llm.stored import StageTables, read_table
 
 LEAST_BYTES = 1000
+GZIP = b"\x1f\x8b"
 ARCHIVE_BYTES = 16 << 20
 RECORD_TYPES = ("page_id long, url string, record_type string, payload_digest string,"
                 " payload_bytes long, refers_to long, payload binary")
@@ -85,8 +87,8 @@ def _record_text() -> F.Column:
 
 
 def write_archives(records: DataFrame, path: str) -> None:
-    """Writes each partition of records as one uncompressed WARC file."""
-    records.select(_record_text().alias("value")).write.option("lineSep", "\r\n").text(path)
+    """Writes each partition of records as one WARC file, compressed as a whole."""
+    records.select(_record_text().alias("value")).write.option("lineSep", "\r\n").text(path, compression="gzip")
 
 
 def parse_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -113,7 +115,10 @@ def read_archives(spark: SparkSession, path: str, with_payload: bool = True) ->
             for content in batch.column(0):
                 out = {k: [] for k in ("page_id", "url", "record_type", "payload_digest", "payload_bytes",
                                        "refers_to", "payload")}
-                for fields, payload in parse_records(content.as_py()):
+                archive = content.as_py()
+                if archive.startswith(GZIP):
+                    archive = gzip.decompress(archive)
+                for fields, payload in parse_records(archive):
                     stored = fields["warc-type"] == "response"
                     out["page_id"].append(_page(fields.get("warc-record-id")))
                     out["url"].append(fields.get("warc-target-uri"))
