@@ -39,6 +39,7 @@ from tickwise.llm.wordhash import SpanHasher, mix, text_chunks, word_spans
 LEAST_COUNT = 10
 INSIDE_PERCENT = 50
 TOP_PHRASES = 2000
+RANK_SHARES = 512
 # Edges counted together in one task, about.
 BUCKET_EDGES = 1_000_000
 # Words whose edges are sorted at once: their local numbers take 21 bits each.
@@ -243,7 +244,10 @@ def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The highest-scoring phrases of every language, with the language's word count ``n``."""
     tables = StageTables(spark, "phrases")
     scored = score_phrases(read_table(spark, data_dir, "documents"), tables)
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= TOP_PHRASES)
+    best = (F.desc("score"), F.desc("a"), "phrase")
+    # A language's phrases are ranked in shares first, so that no task sorts all of them.
+    shares = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(RANK_SHARES))).orderBy(*best)
+    leading = scored.withColumn("rank", F.row_number().over(shares)).where(F.col("rank") <= TOP_PHRASES)
+    ranked = leading.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*best))).where(F.col("rank") <= TOP_PHRASES)
     sizes = spark.read.parquet(tables.path("words")).groupBy("lang").agg(F.sum("n").alias("n"))
     return ranked.join(sizes, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
