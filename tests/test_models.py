@@ -10,11 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tickwise.models.knn import knn_predictions, neighbours
-from tickwise.models.svr import gram, objective, smo
+from tickwise.models import svr as svr_model
 from tickwise.models.trees import grow, importances
 from tickwise.plans import models, svr as svr_jobs, tuning
 from tickwise.plans.models import training_rows
 
+from tests.exact_svr import gram, objective, smo
+
 K = ["venue", "symbol"]
 T0 = datetime(2024, 1, 1)
 
@@ -148,8 +150,71 @@ def test_linear_fit_matches_numpy_lstsq(spark, sf_small):
 
 
 def test_svr_linear_job_reports_each_series(spark, sf_small):
-    out = svr_jobs.svr_linear_fit(spark, sf_small).toPandas()
+    out = svr_jobs.svr_linear_fit(spark, sf_small).toPandas().set_index(K)
     assert (out.objective > 0).all() and (out.train_rows > 0).all()
+    prep = training_rows(spark, sf_small).toPandas()
+    assert len(out) == prep.groupby(K).ngroups
+    for series, rows in prep.groupby(K):
+        train, test = (rows[rows.split == part] for part in ("train", "test"))
+        x, y = np.stack(train.features.values), train.label.values
+        kernel = gram(x, x, "linear", 1.0)
+        beta, b = smo(kernel, y, 1.0, 0.1, tol=1e-5)
+        least = objective(kernel, beta, b, y, 1.0, 0.1)
+        assert out.loc[series].train_rows == len(train)
+        assert least * (1 - 1e-4) <= out.loc[series].objective <= least * 1.001
+        error = np.stack(test.features.values) @ (x.T @ beta) + b - test.label.values
+        assert out.loc[series].test_rmse_scaled == pytest.approx(np.sqrt(np.mean(error**2)), abs=0.01)
+
+
+def fitted(spark, x, y, kernel, gamma, C, split=None):
+    """Objective, bound and predictions of one fit through Spark."""
+    rows = rows_frame(spark, x, y, split)
+    packed, facts = svr_model.blocks(rows), svr_model.series_facts(rows)
+    wanted = rows.select(*K).distinct().select(*K, F.lit(kernel).alias("kernel"), F.lit(C).alias("C"), F.lit(gamma).alias("gamma"), F.lit(-1).alias("left_out"))
+    fits = svr_model.fit(packed, facts, wanted)
+    return fits.first(), svr_model.predict(packed, facts, fits).orderBy("ts").toPandas()
+
+
+@pytest.mark.parametrize("start_rows", [2000, 100])
+def test_linear_svr_reaches_the_exact_minimum_from_any_start(spark, monkeypatch, start_rows):
+    monkeypatch.setattr(svr_model, "START_ROWS", start_rows)
+    monkeypatch.setattr(svr_model, "BLOCK_HOURS", 64)
+    rng = np.random.default_rng(3)
+    x = rng.random((300, 3))
+    y = x @ np.array([0.9, -0.6, 0.3]) + 0.15 * rng.normal(size=300)
+    kernel = gram(x, x, "linear", 1.0)
+    least = objective(kernel, *smo(kernel, y, 1.0, 0.1), y, 1.0, 0.1)
+    got, _ = fitted(spark, x, y, "linear", 0.0, 1.0)
+    assert got.bound <= least * (1 + 1e-9) and least * (1 - 1e-9) <= got.objective <= least * 1.001
+
+
+def test_gaussian_svr_equals_the_exact_fit_on_a_short_series(spark):
+    rng = np.random.default_rng(4)
+    x = rng.random((80, 2))
+    y = np.sin(5 * x[:, 0]) * x[:, 1] + 0.05 * rng.normal(size=80)
+    train = np.arange(80) < 60
+    kernel = gram(x[train], x[train], "rbf", 2.0)
+    beta, b = smo(kernel, y[train], 10.0, 0.1)
+    least = objective(kernel, beta, b, y[train], 10.0, 0.1)
+    got, scored = fitted(spark, x, y, "rbf", 2.0, 10.0, ["train" if t else "test" for t in train])
+    assert got.objective == pytest.approx(least, rel=2e-3)
+    assert np.allclose(scored.pred, gram(x[~train], x[train], "rbf", 2.0) @ beta + b, atol=0.02)
+
+
+def test_svr_of_odd_series(spark):
+    """Equal labels are fitted without error; without train rows nothing can be predicted."""
+    got, scored = fitted(spark, [[1.0], [1.0], [1.0]], [0.5, 0.5, 0.5], "rbf", 1.0, 1.0, ["train", "train", "test"])
+    assert got.objective == 0 and scored.pred.tolist() == [0.5]
+    _, scored = fitted(spark, [[1.0], [2.0]], [0.5, 0.7], "rbf", 1.0, 1.0, ["test", "test"])
+    assert scored.pred.isna().tolist() == [True, True]
+
+
+def test_svr_grid_search_scores_every_candidate(spark, sf_small):
+    got = svr_jobs.svr_grid_search(training_rows(spark, sf_small)).toPandas()
+    assert got.groupby(K).size().eq(24).all() and got.groupby(K).best.sum().eq(1).all()
+    best = got.loc[got.groupby(K).mean_neg_mse.idxmax()].set_index(K).mean_neg_mse
+    assert np.allclose(got[got.best].set_index(K).mean_neg_mse.loc[best.index], best)
+    assert got[got.kernel == "linear"].groupby([*K, "C"]).mean_neg_mse.nunique().eq(1).all()
 
 
 def test_forecasts(spark, sf_small):
