@@ -11,7 +11,9 @@ import itertools
 import os
 import random
 import re
+import time
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -217,3 +219,24 @@ def test_no_words_at_all(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert ngram_join.similar_groups(none, StageTables(spark, "test")).count() == 0
     assert suffix_dedup.remove_repeats(none, StageTables(spark, "test"))[1].count() == 0
+
+
+def test_runs_get_values_in_the_order_of_their_words(spark):
+    # Word lists are in the order of unsigned numbers.
+    runs = spark.createDataFrame([(1, [3, 1 << 62, -5]), (2, [3])], "run long, words array<long>")
+    known = spark.createDataFrame([(3, 7), (-5, 9)], "word long, n long")
+    found = hidden_markov._looked_up(hidden_markov._word_lists(runs, 4), known, ["n"], "long", 4).collect()
+    in_order = {run: [n for r in sorted(found, key=lambda r: r.bucket) if r.run == run for n in r.n] for run in (1, 2)}
+    assert in_order == {1: [7, 0, 9], 2: [7]}
+
+
+def test_stored_tables_can_free_their_shuffle_files(spark):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+    kept = lambda: {f for d in folders for f in Path(d.getPath()).rglob("shuffle_*.data")}
+    before = kept()
+    table = StageTables(spark, "test").cut(spark.range(1000).repartition(3, "id"), "freed", free_shuffles=True)
+    until = time.time() + 20
+    while kept() - before and time.time() < until:
+        time.sleep(0.2)
+    assert not kept() - before
+    assert table.count() == 1000
