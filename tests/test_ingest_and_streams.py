@@ -84,6 +84,15 @@ def test_stream_keeps_all_parts_in_any_order(spark, sf_small, tmp_path):
     assert_same_rows(job.bars().toPandas(), want, ["venue", "symbol", "ts"], rel=1e-9)
 
 
+def test_small_parts_are_read_together(spark, sf_small, tmp_path):
+    feed = pq.read_table(f"{sf_small}/minute_bars.parquet")
+    (tmp_path / "minute_bars.parquet").mkdir()
+    for i in range(3):
+        pq.write_table(feed.slice(i * 700, 700), tmp_path / "minute_bars.parquet" / f"part-{i}.parquet")
+    got = streams.stream_hourly_bars(spark, f"file://{tmp_path}")
+    assert len({path.split("batch=")[1].split("/")[0] for path in got.inputFiles()}) == 1
+
+
 def test_incremental_features_equal_full_recompute(spark, sf_small):
     from tickwise.operators.features import feature_table
 

@@ -8,6 +8,8 @@ from tickwise.sources.sinks import output_location
 from tickwise.streaming.stream_bars import StreamingHourlyBars, minute_stream
 
 LATENESS_HOURS = 2.0
+# Every micro-batch runs, and reports on, one task per state partition, however little it reads.
+BATCH_BYTES = 1 << 30
 
 # Bars over rows that arrived within two hours after their hour closed; late rows counted.
 STREAM_HOURLY_BARS_SQL = """
@@ -36,6 +38,6 @@ def stream_hourly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     a rerun resumes from them and returns the same table.
     """
     job = StreamingHourlyBars(spark, output_location(spark, "stream_bars", data_dir), LATENESS_HOURS)
-    job.run(minute_stream(spark, data_dir))
+    job.run(minute_stream(spark, data_dir, max_bytes=BATCH_BYTES))
     return job.bars()
 

@@ -99,11 +99,12 @@ class StreamingHourlyBars:
                         F.col("late_rows").cast("long").alias("late_rows")))
 
 
-def minute_stream(spark: SparkSession, data_dir: str, max_files: int = 1) -> DataFrame:
+def minute_stream(spark: SparkSession, data_dir: str, max_files: int = 1, max_bytes: int | None = None) -> DataFrame:
     """The minute feed of ``data_dir`` as a streaming source.
 
+    A micro-batch takes up to ``max_files`` files, or ``max_bytes`` of them where given.
     The braces make the path a pattern, which may name a single file as well as a folder of parts.
     """
     return (spark.readStream.schema(MINUTE_BARS_SCHEMA)
-            .option("maxFilesPerTrigger", max_files)
+            .option(*(("maxBytesPerTrigger", max_bytes) if max_bytes else ("maxFilesPerTrigger", max_files)))
             .parquet(f"{data_dir.rstrip('/')}/{{minute_bars}}.parquet"))
