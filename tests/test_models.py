@@ -6,13 +6,14 @@ import os
 from datetime import datetime, timedelta
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tickwise.models.knn import knn_predictions, neighbours
+from tickwise.models.knn import _search_fn, knn_predictions, neighbours
 from tickwise.models import svr as svr_model
 from tickwise.models.trees import grow, importances
-from tickwise.plans import models, svr as svr_jobs, tuning
+from tickwise.plans import models, svr as svr_jobs, trees, tuning
 from tickwise.plans.models import training_rows
 
 from tests.exact_svr import gram, objective, smo
@@ -249,3 +250,19 @@ def test_tree_forest_and_svr_winners_are_tuned(spark, sf_small, monkeypatch):
     assert set(zip(got.venue, got.symbol, got.model)) == {(*s, m) for s, m in zip(series, models)}
     values = got.groupby("model")["prediction"].nunique()
     assert values["decision_tree"] <= 2 and values["random_forest"] <= 8
+
+
+def test_forest_is_the_same_however_long_series_are_split(spark, sf_small):
+    prep = models.training_rows(spark, sf_small)
+    in_task, by_level = (trees.tree_predictions(prep, trees.fit_forest(prep, 3, task_rows=n)[0]).toPandas().sort_values(["venue", "symbol", "ts"])
+                         for n in (50_000, 200))
+    assert len(in_task) == prep.filter("split = 'test'").count()
+    assert np.allclose(in_task["prediction"], by_level["prediction"])
+
+
+def test_neighbour_candidates_are_handed_on_pair_by_pair():
+    row = lambda n, t: {"_t": t, "f": [float(n), 0.0], "y": float(n)}
+    pairs = pa.RecordBatch.from_pylist([{"venue": "A", "q": [row(q, q)], "t": [row(t, t) for t in range(4)]} for q in range(5)])
+    out = list(_search_fn(["venue"], 2, 1, [2], False)(iter([pairs])))
+    assert [batch.num_rows for batch in out] == [1] * 5
+    assert [batch.column("n_t")[0].as_py() for batch in out] == [0, 1, 2, 3, 3]
