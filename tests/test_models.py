@@ -210,6 +210,17 @@ def test_svr_of_odd_series(spark):
     assert scored.pred.isna().tolist() == [True, True]
 
 
+def test_svr_ends_where_few_rows_pull_weakly():
+    # Made-up labels that nearly all lie within 0.1 of a flat plane.
+    rng = np.random.default_rng(3)
+    x = np.column_stack([rng.random((200, 3)), np.ones(200)])
+    y = np.clip(0.5 + 0.3 * (x[:, 0] - 0.5) + 0.02 * rng.standard_normal(200), 0, 1)
+    start = svr_model.first_state(x, y, len(y), 1000.0, 0.1)
+    end = svr_model.newton_step(start, svr_model.row_sums(x, y, np.asarray(start["at"]), start["width"], 1000.0, 0.1), 1000.0, 0.1)
+    assert end["done"]
+    assert end["objective"] <= 1.001 * end["bound"]
+
+
 def test_svr_grid_search_scores_every_candidate(spark, sf_small):
     got = svr_jobs.svr_grid_search(training_rows(spark, sf_small)).toPandas()
     assert got.groupby(K).size().eq(24).all() and got.groupby(K).best.sum().eq(1).all()
