@@ -277,3 +277,12 @@ def test_neighbour_candidates_are_handed_on_pair_by_pair():
     out = list(_search_fn(["venue"], 2, 1, [2], False)(iter([pairs])))
     assert [batch.num_rows for batch in out] == [1] * 5
     assert [batch.column("n_t")[0].as_py() for batch in out] == [0, 1, 2, 3, 3]
+
+
+def test_predictions_of_all_families_are_stored(spark, sf_small, capsys):
+    """What reads them plans a few file scans, not six models' fits."""
+    preds = tuning.family_predictions(training_rows(spark, sf_small))
+    preds.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == 6 and "Join" not in plan and "Exchange" not in plan
+    assert {r.model for r in preds.select("model").distinct().collect()} == set(tuning.MODEL_FAMILIES)
