@@ -286,3 +286,19 @@ def test_predictions_of_all_families_are_stored(spark, sf_small, capsys):
     plan = capsys.readouterr().out
     assert plan.count("FileScan") == 6 and "Join" not in plan and "Exchange" not in plan
     assert {r.model for r in preds.select("model").distinct().collect()} == set(tuning.MODEL_FAMILIES)
+
+
+def test_tuned_predictions_are_stored(spark, sf_small, capsys):
+    """Each of three series is tuned in the family that won it, and reading the results plans no search."""
+    prep = training_rows(spark, sf_small)
+    series = sorted(tuple(r) for r in prep.select("venue", "symbol").distinct().collect())[:3]
+    won = {s: m for s, m in zip(series, models.CANDIDATES)}
+    win = spark.createDataFrame([(*s, m) for s, m in won.items()], "venue string, symbol string, model string")
+    tuned, params = models.tuned_predictions(prep, win)
+    tuned.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == 3 and "Join" not in plan and "Exchange" not in plan
+    assert {(r.venue, r.symbol): r.model for r in tuned.distinct().collect()} == won
+    for r in params.collect():
+        assert won[r.venue, r.symbol] == r.model
+        assert (r.alpha is not None, r.k is not None, r.p is not None, r.weights is not None) == (r.model == "ridge", *[r.model == "knn"] * 3)
