@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from tickwise.llm import decontamination, ngram_join, source_mixing, suffix_dedup, toxicity
 from tickwise.llm.stored import StageTables, read_table, text_key
 
+# Shortest repeated string that is cut: fifty words of running text are longer.
+REPEATED_BYTES = 200
 # What the last stage adds.
 MIX_COLUMNS = ["size", "source_size", "target", "copies"]
 
@@ -40,8 +42,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cuts long strings that occur more than once; documents that lose all their words go."""
-    _, cut = suffix_dedup.remove_repeats(docs, StageTables(spark, "repeats"), with_text=True)
+    """Cuts strings of ``REPEATED_BYTES`` that occur more than once; documents that lose all their words go."""
+    _, cut = suffix_dedup.remove_repeats(docs, StageTables(spark, "repeats"), length=REPEATED_BYTES, with_text=True)
     joined = docs.withColumn("_text", text_key("text")).join(
         cut.select(F.col("text_key").alias("_text"), F.col("kept_text").alias("_kept")), "_text", "left")
     rest = joined.where(F.col("_kept").isNull() | F.col("_kept").rlike(r"[^\x20\x09-\x0D]"))
@@ -80,6 +82,6 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = StageTables(spark, "corpus")
     docs = read_table(spark, data_dir, "documents")
     for number, (_, stage) in enumerate(STAGES):
-        docs = tables.cut(stage(spark, docs, data_dir), str(number))
+        docs = tables.cut(stage(spark, docs, data_dir), str(number), free_shuffles=True)
         tables.drop(str(number - 1))
     return docs

@@ -141,12 +141,12 @@ def similar_groups(documents: DataFrame, tables: StageTables) -> DataFrame:
     named = rows.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
     firsts = _first_fifth(documents, order).groupBy("digest").agg(
         F.first("first").alias("first"), F.first("rare").alias("rare"), F.min("text_key").alias("text_key"))
-    classes = tables.cut(named.join(firsts, "digest").withColumn("node", F.monotonically_increasing_id()), "classes")
+    classes = tables.cut(named.join(firsts, "digest").withColumn("node", F.monotonically_increasing_id()), "classes", free_shuffles=True)
     posts = classes.select("node", "n", "rare", F.posexplode("first").alias("at", "shingle"))
     shared = posts.groupBy("shingle").count().where("count > 1").select("shingle")
-    posts = tables.cut(posts.join(shared, "shingle", "left_semi"), "posts")
+    posts = tables.cut(posts.join(shared, "shingle", "left_semi"), "posts", free_shuffles=True)
     fetched = classes.select("node", "text_key").join(posts.select("node").distinct(), "node", "left_semi")
-    texts = tables.cut(distinct_texts(documents).join(fetched, "text_key").select("node", "text"), "texts")
+    texts = tables.cut(distinct_texts(documents).join(fetched, "text_key").select("node", "text"), "texts", free_shuffles=True)
 
     links = spark.createDataFrame([], "a long, b long")
     labels = spark.createDataFrame([], "node long, label long")
@@ -172,7 +172,7 @@ def similar_groups(documents: DataFrame, tables: StageTables) -> DataFrame:
                 (F.col("lx") != F.col("ly")) & ((F.col("ly") == F.col("major")) | (F.col("x.node") > F.col("y.node"))))
         pairs = pairs.where(_possible()).select(F.greatest("x", "y").alias("x"), F.least("x", "y").alias("y")).select(
             F.col("x.node").alias("a"), F.col("y.node").alias("b"), F.col("x.n").alias("na"), F.col("y.n").alias("nb")).distinct()
-        links = tables.cut(links.union(_alike(pairs, texts)), f"links-{turn}")
+        links = tables.cut(links.union(_alike(pairs, texts)), f"links-{turn}", free_shuffles=True)
         labels = tables.cut(connected_components(links, tables, f"components-{turn}"), f"labels-{turn}")
     tables.drop("posts", "texts")
     placed = classes.select("digest", "doc_id", "node").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
