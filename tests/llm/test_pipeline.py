@@ -38,9 +38,9 @@ def test_toxicity_stage_follows_the_scores(spark, sf_medium):
 
 def test_passages_of_over_fifty_words_are_cut(spark, sf_small):
     # Texts made up for the test; the shared passage has 51 words and 305 bytes.
-    words = lambda name, n: " ".join(f"{name}{i:03}" for i in range(n))
-    passage = words("xy", 51)
-    rows = [(k, f"{words(own, 80)} {passage} {words(own + 'z', 80)}") for k, own in enumerate(("ab", "cd"))] + [(2, words("ef", 90))]
+    passage = " ".join(f"xy{i:03}" for i in range(51))
+    own = lambda name: " ".join(f"{name}{i:03}{name}" for i in range(80))
+    rows = [(0, f"{own('ab')} {passage} {own('ef')}"), (1, f"{own('cd')} {passage} {own('gh')}"), (2, own("ij"))]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     after = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_strings(spark, docs, sf_small).collect()}
     assert after == {k: text.replace(f" {passage} ", "") for k, text in rows}
